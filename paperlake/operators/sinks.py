@@ -65,7 +65,7 @@ def _read(filesystem, path: str) -> bytes:
         return f.read()
 
 
-def _object_writer(dest_root: str):
+def _object_writer(dest_root: str, carried: list[str]):
     def write(batches):
         filesystem, base = _filesystem(dest_root)
         for batch in batches:
@@ -79,21 +79,27 @@ def _object_writer(dest_root: str):
                     continue
                 _put(filesystem, base, name, data)
                 written.append(True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(names, pa.string()), pa.array(written, pa.bool_()),
-                 pa.array(sizes, pa.int64())], names=["name", "written", "bytes"])
+            arrays = [batch.column(c) for c in carried]
+            arrays += [pa.array(names, pa.string()), pa.array(written, pa.bool_()),
+                       pa.array(sizes, pa.int64())]
+            yield pa.RecordBatch.from_arrays(arrays, names=carried + ["name", "written", "bytes"])
     return write
 
 
 def write_objects(rows: DataFrame, dest_root: str) -> DataFrame:
     """Store each ``(name, content)`` row as the file ``dest_root/name``.
 
-    Returns ``(name, written, bytes)``; ``written`` is false for empty,
-    absolute and ``..`` names, which are never written.  Lazily evaluated:
-    files are written when the result is computed, so materialize it once.
+    Returns the row's other columns with ``name, written, bytes``;
+    ``written`` is false for empty, absolute and ``..`` names, which are
+    never written.  Files are written when the result is computed, so
+    materialize it once (for example by writing it as a status table).
     """
-    return rows.select("name", "content").mapInArrow(
-        _object_writer(dest_root), "name string, written boolean, bytes long")
+    carried = [c for c in rows.columns if c not in ("name", "content")]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                       for f in rows.schema.fields if f.name in carried)
+    schema = (schema + ", " if schema else "") + "name string, written boolean, bytes long"
+    return rows.select(*carried, "name", "content").mapInArrow(
+        _object_writer(dest_root, carried), schema)
 
 
 def _object_copier(dest_root: str, source_root: str | None):
