@@ -15,12 +15,12 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.keys import has_extension, swap_extension
 from paperlake.functions.text import clean_text
-from paperlake.operators.pdf_decode import DECODERS, PdfError, decoder_available
+from paperlake.operators.pdf_decode import DECODERS, decoder_available
 
 PAGES_SCHEMA = "key string, pages array<string>, error string"
 
 
-def _extract(decoder_name: str):
+def _extract(decoder_name: str, carried: list[str]):
     def extract(batches):
         decode = DECODERS[decoder_name]
         for batch in batches:
@@ -31,24 +31,29 @@ def _extract(decoder_name: str):
                 try:
                     pages.append(decode(contents[i].as_py()))
                     errors.append(None)
-                except (PdfError, RecursionError, ValueError, IndexError, KeyError, TypeError) as exc:
-                    pages.append(None)
-                    errors.append(f"{type(exc).__name__}: {exc}" if str(exc) else type(exc).__name__)
                 except Exception as exc:
                     pages.append(None)
                     errors.append(f"{type(exc).__name__}: {exc}")
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(keys, pa.string()), pa.array(pages, pa.list_(pa.string())),
-                 pa.array(errors, pa.string())], names=["key", "pages", "error"])
+            arrays = [batch.column(c) for c in carried]
+            arrays += [pa.array(keys, pa.string()), pa.array(pages, pa.list_(pa.string())),
+                       pa.array(errors, pa.string())]
+            yield pa.RecordBatch.from_arrays(arrays, names=carried + ["key", "pages", "error"])
     return extract
 
 
 def extract_pages(pdfs: DataFrame, decoder: str = "text-operators") -> DataFrame:
-    """``(key, pages, error)`` for each ``(key, content)`` PDF object."""
+    """``(..., key, pages, error)`` for each ``(key, content)`` PDF object.
+
+    Columns other than ``key`` and ``content`` are carried through.
+    """
     if not decoder_available(decoder):
         raise RuntimeError(f"PDF decoder {decoder!r} is not installed; "
                            f"available: {[d for d in DECODERS if decoder_available(d)]}")
-    return pdfs.select("key", "content").mapInArrow(_extract(decoder), PAGES_SCHEMA)
+    carried = [c for c in pdfs.columns if c not in ("key", "content")]
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
+                       for f in pdfs.schema.fields if f.name in carried)
+    schema = (schema + ", " if schema else "") + PAGES_SCHEMA
+    return pdfs.select(*carried, "key", "content").mapInArrow(_extract(decoder, carried), schema)
 
 
 def page_rows(extracted: DataFrame) -> DataFrame:
@@ -80,8 +85,9 @@ def page_stats(extracted: DataFrame) -> DataFrame:
 def document_text(extracted: DataFrame) -> DataFrame:
     """``(key, text_key, text, failed)``: joined pages, cleaned; null text on failure."""
     failed = F.col("error").isNotNull()
+    carried = [c for c in extracted.columns if c not in ("key", "pages", "error")]
     return extracted.select(
-        "key",
+        *carried, "key",
         swap_extension("key").alias("text_key"),
         F.when(~failed, clean_text(join_pages("pages"))).alias("text"),
         failed.alias("failed"),

@@ -215,14 +215,9 @@ def extraction_errors(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("archive").alias("key"), "error")
     packed = archive_pdfs(table)
     loose = inbox_pdfs(spark, data_dir).select(F.lit(None).cast("string").alias("source"), "key", "content")
-    pdfs = packed.unionByName(loose)
-    extracted = extract_pages(pdfs.select(F.concat_ws("\u0000", F.coalesce("source", F.lit("")), "key").alias("key"),
-                                          "content"))
+    extracted = extract_pages(packed.unionByName(loose))
     failed = extracted.where(F.col("error").isNotNull()).select(
-        F.lit("pdf").alias("stage"),
-        F.nullif(F.split_part("key", F.lit("\u0000"), F.lit(1)), F.lit("")).alias("source"),
-        F.split_part("key", F.lit("\u0000"), F.lit(2)).alias("key"),
-        "error")
+        F.lit("pdf").alias("stage"), "source", "key", "error")
     return bad_archives.unionByName(failed)
 
 
