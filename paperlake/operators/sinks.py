@@ -156,15 +156,20 @@ def export_text_csv(texts: DataFrame, dest: str) -> None:
     """
     (texts.select("key", "text").write
      .option("quoteAll", True).option("quote", '"').option("escape", '"')
-     .option("header", False).option("encoding", "UTF-8")
+     .option("header", False).option("encoding", "UTF-8").option("lineSep", "\n")
      .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
      .mode("errorifexists").csv(dest))
 
 
 def read_text_csv(spark, path: str) -> DataFrame:
-    """Read back a CSV written by :func:`export_text_csv`."""
+    """Read back a CSV written by :func:`export_text_csv`.
+
+    Records end in a bare newline, so CR LF inside a quoted field stays as
+    written; no value stands for null, so an empty quoted field is "".
+    """
     return (spark.read.schema("key string, text string")
             .option("quote", '"').option("escape", '"').option("multiLine", True)
+            .option("lineSep", "\n").option("nullValue", "\u0001")
             .option("header", False).option("encoding", "UTF-8")
             .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
             .csv(path))
