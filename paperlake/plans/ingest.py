@@ -115,12 +115,22 @@ def archive_inventory_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def winning_members(table: DataFrame, safe_only: bool) -> DataFrame:
-    """Per member name, the regular file in the greatest (archive, position)."""
+    """Per member name, the regular file in the greatest (archive, position).
+
+    Winners are chosen on metadata alone; the member bytes are then kept by
+    removing the losing copies with an anti-join.  Repeated names are rare,
+    so the losers form a small table that adaptive execution broadcasts, and
+    member bytes are never shuffled; a large loser set falls back to a
+    shuffle join.
+    """
     files = regular_members(table)
     if safe_only:
         files = files.where(~unsafe_member_name("name"))
-    return latest_by_key(files.select("name", "archive", "member_index", "size", "md5", "content"),
-                         "name", payload=["archive", "member_index", "size", "md5", "content"])
+    meta = files.select("name", "archive", "member_index")
+    winners = latest_by_key(meta, "name", payload=["archive", "member_index"])
+    losers = meta.join(winners.select("archive", "member_index"), ["archive", "member_index"], "left_anti")
+    return (files.join(losers.select("archive", "member_index"), ["archive", "member_index"], "left_anti")
+            .select("name", "archive", "member_index", "size", "md5", "content"))
 
 
 def untar_archives(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,7 +143,7 @@ def untar_archives(spark: SparkSession, data_dir: str) -> DataFrame:
     dest = scratch_path(spark, "unpacked")
     table.where(F.col("error").isNotNull()).select("archive", "error") \
         .write.parquet(dest + "/_errors")
-    winners = winning_members(table, safe_only=True).drop("copies")
+    winners = winning_members(table, safe_only=True)
     status = materialize(spark, write_objects(winners, dest), "unpacked-status")
     return status.select(*MEMBER_FIELDS)
 

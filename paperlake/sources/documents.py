@@ -25,9 +25,12 @@ def relative_path(path, root: str) -> Column:
 
 def is_document(path, length, root: str, pattern: str = DOCUMENT_NAME) -> Column:
     """True for stored files that belong to the text corpus."""
-    rel = relative_path(path, root)
+    p = F.col(path) if isinstance(path, str) else path
     ln = F.col(length) if isinstance(length, str) else length
-    return F.coalesce(rel.rlike(pattern) & (ln > 0), F.lit(False))
+    rel = F.substr(p, F.lit(len(root) + 1))
+    # The prefix and length tests are separate conjuncts so that Parquet
+    # receives them as pushed filters and can skip row groups.
+    return p.startswith(root) & (ln > 0) & rel.rlike(pattern)
 
 
 def read_documents(files: DataFrame, root: str, pattern: str = DOCUMENT_NAME) -> DataFrame:

@@ -96,3 +96,16 @@ def test_ingest_laws(spark, sf001):
     assert recon.where("notified != (messages > 0)").count() == 0
     ingest_rows = streams.stream_ingest(spark, sf001).where("source IS NULL").select("key", "text", "failed")
     assert ingest_rows.exceptAll(texts.select("key", "text", "failed")).count() == 0
+
+
+def test_winners_match_latest_by_key(spark, sf001):
+    from paperlake.operators.archive import latest_by_key, regular_members, unsafe_member_name
+
+    table = ingest.member_table(spark, sf001)
+    winners = ingest.winning_members(table, safe_only=True).select("name", "archive", "member_index")
+    files = regular_members(table).where(~unsafe_member_name("name")).select("name", "archive", "member_index")
+    expected = latest_by_key(files, "name", payload=["archive", "member_index"]).drop("copies")
+    assert winners.count() == expected.count()
+    assert winners.exceptAll(expected).count() == 0
+    stored = ingest.untar_archives(spark, sf001)
+    assert stored.select("name", "archive", "member_index").exceptAll(expected).count() == 0
