@@ -277,28 +277,54 @@ def document_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
         F.size(feat.vector_indices("rawFeatures")).cast("long").alias("buckets"))
 
 
+def corpus_marks(tf: DataFrame) -> DataFrame:
+    """Per-document marks, aggregated once by ``(kind, term, idx)``.
+
+    Every document emits one ``kind 0`` row with its sizes, one ``kind 1``
+    row per distinct term with its occurrences, and one ``kind 2`` row per
+    bucket it holds.  A single explode and a single partially aggregated
+    shuffle then give corpus totals (kind 0), per-term counts and document
+    frequencies (kind 1) and per-bucket document frequencies (kind 2), so
+    profiling reads and tokenizes the corpus once.
+    """
+    words = F.col("words")
+    idx = feat.vector_indices("rawFeatures")
+
+    def mark(kind, term=None, bucket=None, occ=None, n=None, e=None, b=None):
+        return F.struct(F.lit(kind).alias("kind"),
+                        (term if term is not None else F.lit(None).cast("string")).alias("term"),
+                        (bucket if bucket is not None else F.lit(None).cast("int")).alias("idx"),
+                        (occ if occ is not None else F.lit(0)).cast("long").alias("occ"),
+                        (n if n is not None else F.lit(0)).cast("long").alias("n"),
+                        (e if e is not None else F.lit(0)).cast("long").alias("e"),
+                        (b if b is not None else F.lit(0)).cast("long").alias("b"))
+
+    doc = F.array(mark(0, n=F.size(words), e=F.size(F.filter(words, lambda t: t == "")), b=F.size(idx)))
+    occurrences = F.transform(words, lambda t: mark(1, term=t, occ=F.lit(1)))
+    distinct = F.transform(F.array_distinct(words), lambda t: mark(1, term=t))
+    buckets = F.transform(idx, lambda i: mark(2, bucket=i))
+    marks = tf.select(F.inline(F.concat(doc, occurrences, distinct, buckets)))
+    return (marks.groupBy("kind", "term", "idx")
+            .agg(F.sum("occ").alias("occ"),
+                 F.sum(F.when(F.col("kind") != 1, 1).otherwise(F.when(F.col("occ") == 0, 1).otherwise(0)))
+                 .cast("long").alias("docs"),
+                 F.sum("n").alias("n"), F.sum("e").alias("e"), F.sum("b").alias("b"),
+                 F.sum(F.when((F.col("kind") == 0) & (F.col("n") == 0), 1).otherwise(0)).alias("z")))
+
+
 def corpus_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row sizing the corpus: documents, tokens, terms and bucket use."""
-    tf = corpus_tf(spark, data_dir)
-    distinct_terms = (tf.select(F.explode(F.array_distinct("words")).alias("term"))
-                      .distinct().select(F.count(F.lit(1))).scalar())
-    buckets = (tf.select(F.explode(feat.vector_indices("rawFeatures")).alias("idx"))
-               .groupBy("idx").agg(F.count(F.lit(1)).alias("df")))
-    per_doc = tf.select(
-        F.size("words").alias("n"),
-        F.size(F.filter("words", lambda t: t == "")).alias("e"),
-        F.size(feat.vector_indices("rawFeatures")).alias("b"))
-    return per_doc.agg(
-        F.count(F.lit(1)).alias("documents"),
-        F.count(F.when(F.col("n") == 0, 1)).alias("empty_documents"),
-        F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("tokens"),
-        F.coalesce(F.sum("e"), F.lit(0)).cast("long").alias("empty_tokens"),
-        F.coalesce(F.sum("b"), F.lit(0)).cast("long").alias("pairs"),
-    ).select("documents", "empty_documents", "tokens", "empty_tokens",
-             distinct_terms.cast("long").alias("distinct_terms"),
-             buckets.select(F.count(F.lit(1))).scalar().cast("long").alias("buckets_used"),
-             "pairs",
-             buckets.select(F.max("df")).scalar().cast("long").alias("max_doc_freq"))
+    m = corpus_marks(corpus_tf(spark, data_dir))
+    kind0, kind1, kind2 = (F.col("kind") == 0), (F.col("kind") == 1), (F.col("kind") == 2)
+    return m.agg(
+        F.coalesce(F.sum(F.when(kind0, F.col("docs"))), F.lit(0)).cast("long").alias("documents"),
+        F.coalesce(F.sum(F.when(kind0, F.col("z"))), F.lit(0)).cast("long").alias("empty_documents"),
+        F.coalesce(F.sum(F.when(kind0, F.col("n"))), F.lit(0)).cast("long").alias("tokens"),
+        F.coalesce(F.sum(F.when(kind0, F.col("e"))), F.lit(0)).cast("long").alias("empty_tokens"),
+        F.count(F.when(kind1, 1)).cast("long").alias("distinct_terms"),
+        F.count(F.when(kind2, 1)).cast("long").alias("buckets_used"),
+        F.coalesce(F.sum(F.when(kind0, F.col("b"))), F.lit(0)).cast("long").alias("pairs"),
+        F.max(F.when(kind2, F.col("docs"))).cast("long").alias("max_doc_freq"))
 
 
 def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -309,13 +335,18 @@ def term_document_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def bucket_collisions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Buckets shared by two or more distinct terms."""
-    terms = term_document_frequency(spark, data_dir)
+    """Buckets shared by two or more distinct terms.
+
+    Term counts and bucket document frequencies come from the same
+    aggregated marks, so the corpus is tokenized once.
+    """
+    m = corpus_marks(corpus_tf(spark, data_dir))
+    terms = feat.term_bucket(m.where(F.col("kind") == 1).select("term", "occ"), "term", "idx", NUM_FEATURES)
     shared = (terms.groupBy("idx")
-              .agg(F.count(F.lit(1)).alias("n_terms"), F.sum("term_count").cast("long").alias("term_count"))
+              .agg(F.count(F.lit(1)).alias("n_terms"), F.sum("occ").cast("long").alias("term_count"))
               .where(F.col("n_terms") >= 2))
-    model = fit_idf_job(spark, data_dir).select("idx", "doc_freq")
-    return shared.join(model, "idx").select("idx", "n_terms", "term_count", "doc_freq")
+    bucket_df = m.where(F.col("kind") == 2).select(F.col("idx").cast("int"), F.col("docs").alias("doc_freq"))
+    return shared.join(bucket_df, "idx").select("idx", "n_terms", "term_count", "doc_freq")
 
 
 def month_volume(spark: SparkSession, data_dir: str) -> DataFrame:

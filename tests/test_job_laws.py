@@ -109,3 +109,24 @@ def test_winners_match_latest_by_key(spark, sf001):
     assert winners.exceptAll(expected).count() == 0
     stored = ingest.untar_archives(spark, sf001)
     assert stored.select("name", "archive", "member_index").exceptAll(expected).count() == 0
+
+
+def test_single_pass_profiles_match_direct_counts(spark, sf001):
+    toks = text_corpus.corpus_tokens(spark, sf001)
+    pairs = text_corpus.hashing_tf_job(spark, sf001)
+    fit = text_corpus.fit_idf_job(spark, sf001)
+    stats = text_corpus.corpus_stats(spark, sf001).first()
+    assert stats.documents == toks.count()
+    assert stats.empty_documents == toks.where(F.size("words") == 0).count()
+    assert stats.tokens == toks.select(F.sum(F.size("words"))).first()[0]
+    assert stats.empty_tokens == toks.select(F.explode("words").alias("t")).where("t = ''").count()
+    assert stats.distinct_terms == toks.select(F.explode("words")).distinct().count()
+    assert stats.buckets_used == fit.count() and stats.pairs == pairs.count()
+    assert stats.max_doc_freq == fit.agg(F.max("doc_freq")).first()[0]
+    tdf = text_corpus.term_document_frequency(spark, sf001)
+    expected = (tdf.groupBy("idx").agg(F.count(F.lit(1)).alias("n_terms"),
+                                       F.sum("term_count").cast("long").alias("term_count"))
+                .where("n_terms >= 2").join(fit.select("idx", "doc_freq"), "idx"))
+    got = text_corpus.bucket_collisions(spark, sf001)
+    assert got.count() == expected.count()
+    assert got.exceptAll(expected.select(*got.columns)).count() == 0
