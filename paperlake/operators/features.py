@@ -17,6 +17,7 @@ one row per task, not one per document.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -142,14 +143,31 @@ def featurize(docs: DataFrame, text_col: str = "content", num_features: int = NU
     """Append ``words``, ``rawFeatures`` and ``features`` (TF-IDF) vectors.
 
     Fitting IDF is one pass over the corpus whose result is one number per
-    bucket; weighting is a second, row-local pass.  Both passes recompute
-    the cheap tokenize/hash step instead of caching the corpus.
+    bucket; weighting is a second, row-local pass.  Without
+    :func:`write_featurized` both passes recompute the tokenize/hash step.
     """
     tf = hash_terms(tokenize(docs, text_col, words_col), words_col, "rawFeatures", num_features)
     model = IDF(inputCol="rawFeatures", outputCol="features").fit(tf)
     return model.transform(tf)
 
 
+def write_featurized(docs: DataFrame, dest: str, columns: list[str], text_col: str = "content",
+                     num_features: int = NUM_FEATURES) -> None:
+    """Featurize ``docs`` and write ``columns`` of the result as Parquet.
+
+    The term-frequency table is persisted (memory, spilling to disk) for
+    the two passes -- IDF fit and weighting -- and released once the table
+    is written; a lost executor's blocks are recomputed from the source.
+    """
+    tf = hash_terms(tokenize(docs, text_col, "words"), "words", "rawFeatures", num_features)
+    tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = IDF(inputCol="rawFeatures", outputCol="features").fit(tf)
+        model.transform(tf).select(*columns).write.mode("errorifexists").parquet(dest)
+    finally:
+        tf.unpersist()
+
+
 def vector_rows(table: DataFrame, keys, raw_col: str = "rawFeatures",
                 weight_col: str = "features") -> DataFrame:
     """Flatten count and weight vectors to ``(keys..., idx, count, weight)``."""

@@ -18,7 +18,7 @@ from paperlake.operators.archive import (archive_inventory, latest_by_key, regul
                                          unsafe_member_name, untar)
 from paperlake.operators.pdf import (document_text, extract_pages, join_pages, page_rows,
                                      page_stats, pdf_objects)
-from paperlake.operators.sinks import export_text_csv, write_features, write_objects
+from paperlake.operators.sinks import export_text_csv, write_objects
 from paperlake.plans.config import SOURCE_PREFIX, setting
 from paperlake.session import scratch_path
 from paperlake.sources.objects import list_objects, read_objects
@@ -244,8 +244,7 @@ def archives_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     status = convert_pdfs(spark, pdfs, "product-texts")
     docs = spread(status.where(~F.col("failed")).select(F.col("key").alias("doc_key"),
                                                          F.col("text").alias("content")))
-    table_df = feat.featurize(docs, "content", feat.NUM_FEATURES).select(
-        "doc_key", "content", "words", "rawFeatures", "features")
     dest = scratch_path(spark, "product-features")
-    write_features(table_df, dest)
+    feat.write_featurized(docs, dest, ["doc_key", "content", "words", "rawFeatures", "features"],
+                          "content", feat.NUM_FEATURES)
     return feat.vector_rows(spark.read.parquet(dest), "doc_key")

@@ -132,9 +132,8 @@ FEATURE_COLUMNS = ["content", "filename", "words", "rawFeatures", "features"]
 
 def write_corpus_features(spark: SparkSession, docs: DataFrame, name: str) -> str:
     """Featurize ``docs`` and write the five-column feature table; return its path."""
-    table = feat.featurize(docs, "content", NUM_FEATURES).select(*FEATURE_COLUMNS)
     dest = scratch_path(spark, name)
-    write_features(table, dest)
+    feat.write_featurized(docs, dest, FEATURE_COLUMNS, "content", NUM_FEATURES)
     return dest
 
 
@@ -177,9 +176,8 @@ def tfidf_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
 def featurize_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed TF-IDF of the shared ``documents`` table, keyed by ``doc_id``."""
     docs = shared_documents(spark, data_dir)
-    table = feat.featurize(docs, "text", NUM_FEATURES).select("doc_id", "rawFeatures", "features")
     dest = scratch_path(spark, "document-features")
-    write_features(table, dest)
+    feat.write_featurized(docs, dest, ["doc_id", "rawFeatures", "features"], "text", NUM_FEATURES)
     return feat.vector_rows(spark.read.parquet(dest), "doc_id")
 
 
