@@ -20,7 +20,7 @@ from paperlake.operators.pdf import (document_text, extract_pages, join_pages, p
                                      page_stats, pdf_objects)
 from paperlake.operators.sinks import export_text_csv, write_objects
 from paperlake.plans.config import SOURCE_PREFIX, setting
-from paperlake.session import scratch_path
+from paperlake.session import bound_arrow_batches, scratch_path
 from paperlake.sources.objects import list_objects, read_objects
 from paperlake.sources.tables import read_table, spread
 
@@ -28,10 +28,12 @@ MEMBER_FIELDS = ["archive", "member_index", "name", "size", "md5"]
 
 
 def archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    bound_arrow_batches(spark)
     return read_table(spark, data_dir, "archives")
 
 
 def loose_pdfs(spark: SparkSession, data_dir: str) -> DataFrame:
+    bound_arrow_batches(spark)
     return read_table(spark, data_dir, "loose_pdfs")
 
 

@@ -77,3 +77,25 @@ def ensure_parent(uri: str) -> None:
     path = local_path(uri)
     if "://" not in path:
         os.makedirs(os.path.dirname(path) or ".", exist_ok=True)
+
+
+# Upper bound on the bytes of one Arrow batch handed to Python by jobs that
+# carry whole archives or PDFs in a column.
+BINARY_BATCH_BYTES = 64 * 1024 * 1024
+
+
+def bound_arrow_batches(spark: SparkSession, max_bytes: int = BINARY_BATCH_BYTES) -> None:
+    """Lower ``spark.sql.execution.arrow.maxBytesPerBatch`` to ``max_bytes``.
+
+    Spark's default allows up to 10,000 rows per Arrow batch whatever their
+    size; with archives or PDFs in a column that is gigabytes per batch.  A
+    smaller value already set by the user is kept.
+    """
+    key = "spark.sql.execution.arrow.maxBytesPerBatch"
+    current = spark.conf.get(key, None)
+    try:
+        value = int(str(current).rstrip("bB")) if current else None
+    except ValueError:
+        value = None
+    if value is None or value > max_bytes:
+        spark.conf.set(key, str(max_bytes))

@@ -6,10 +6,13 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from paperlake.session import bound_arrow_batches
+
 
 def file_stream(spark: SparkSession, folder: str, pattern: str, schema,
                 max_files_per_trigger: int | None = None) -> DataFrame:
     """A stream of the rows of Parquet files matching ``pattern`` in ``folder``."""
+    bound_arrow_batches(spark)
     reader = spark.readStream.schema(schema).option("pathGlobFilter", pattern)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
