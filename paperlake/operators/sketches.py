@@ -10,6 +10,7 @@ per task) under-counts by at most ``T / (k + 1)`` overall.
 
 from __future__ import annotations
 
+import pandas as pd
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -20,25 +21,24 @@ SUMMARY_SCHEMA = "term string, count long, tokens long"
 
 def _misra_gries(k: int):
     def summarize(batches):
-        counters: dict[str, int] = {}
+        counters = pd.Series(dtype="int64")
         total = 0
         for batch in batches:
-            words = batch.column(0)
-            flat = pc.list_flatten(words)
+            flat = pc.list_flatten(batch.column(0))
             total += len(flat)
             if len(flat) == 0:
                 continue
             vc = pc.value_counts(flat)
-            for term, n in zip(vc.field("values").to_pylist(), vc.field("counts").to_pylist()):
-                counters[term] = counters.get(term, 0) + n
+            counts = pd.Series(vc.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
+                               index=vc.field("values").to_pandas())
+            counters = counters.add(counts, fill_value=0).astype("int64")
             if len(counters) > k:
-                cut = sorted(counters.values(), reverse=True)[k]
-                counters = {t: c - cut for t, c in counters.items() if c > cut}
-        terms = list(counters.keys())
-        counts = [counters[t] for t in terms]
+                cut = counters.nlargest(k + 1).iloc[-1]
+                counters = counters[counters > cut] - cut
+        terms = counters.index.tolist()
         yield pa.RecordBatch.from_arrays(
             [pa.array(terms + [None], pa.string()),
-             pa.array(counts + [0], pa.int64()),
+             pa.array(counters.tolist() + [0], pa.int64()),
              pa.array([0] * len(terms) + [total], pa.int64())],
             names=["term", "count", "tokens"])
     return summarize

@@ -132,3 +132,26 @@ def test_unsafe_names(spark):
     got = dict(df.select("name", keys.is_unsafe_name("name").alias("u")).collect())
     assert got == {"a/b.pdf": False, "/abs.pdf": True, "../up.pdf": True, "a/../b": True,
                    "a/..b": False, "..": True, "": True, "a/..": True}
+
+
+def test_heavy_hitters_with_pruning(spark):
+    import collections
+    import random
+
+    from paperlake.operators.sketches import heavy_hitters
+
+    rng = random.Random(7)
+    # Made-up Zipf-like token stream: a few heavy terms and a long tail.
+    docs = [" ".join(f"t{min(int(rng.paretovariate(1.1)), 5000)}" for _ in range(400)) for _ in range(300)]
+    toks = feat.tokenize(spark.createDataFrame([(d,) for d in docs], "content string").repartition(4))
+    exact = collections.Counter(t for d in docs for t in d.split(" "))
+    total = sum(exact.values())
+    share, error = 0.01, 0.002
+    got = {r.term: r.est_count for r in heavy_hitters(toks, "words", share=share, error=error).collect()}
+    for term, n in exact.items():
+        if n >= share * total:
+            assert term in got
+        if n < (share - 2 * error) * total:
+            assert term not in got
+    for term, est in got.items():
+        assert exact[term] - error * total <= est <= exact[term]
