@@ -130,3 +130,24 @@ def test_single_pass_profiles_match_direct_counts(spark, sf001):
     got = text_corpus.bucket_collisions(spark, sf001)
     assert got.count() == expected.count()
     assert got.exceptAll(expected.select(*got.columns)).count() == 0
+
+
+def test_event_driven_ingest_outcomes(spark, sf001):
+    rows = events.event_driven_ingest(spark, sf001)
+    assert rows.groupBy("bucket", "key").count().where("count > 1").count() == 0
+    assert rows.where("present = (outcome = 'missing')").count() == 0
+    inventory = {r.archive: r.readable for r in ingest.archive_inventory_job(spark, sf001).collect()}
+    converted = {r.key: r.failed for r in ingest.pdf_to_text_files(spark, sf001).collect()}
+    for r in rows.where("present").collect():
+        if r.outcome in ("unpacked", "unreadable"):
+            assert inventory[r.key] == (r.outcome == "unpacked")
+        elif r.outcome == "skipped":
+            assert not r.key.lower().endswith(".pdf")
+        else:
+            assert converted[r.key] == (r.outcome == "failed")
+    announced = (events.event_keys(spark, sf001)
+                 .where(F.col("event_name").startswith("ObjectCreated:")
+                        & F.col("bucket").isin("tar-landing-c41d", "pdf-inbox-9b2e")
+                        & F.col("key").isNotNull())
+                 .select("bucket", "key").distinct())
+    assert rows.count() == announced.count()
