@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what several jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what several jobs return.
 
 Each ``.sql`` file is one SELECT over the landed tables, registered as views
 under their own names.  Files may include shared common table expressions

@@ -1,7 +1,7 @@
 """Jobs over the extracted-text store: reading, clean-up, tokens and TF-IDF.
 
 The corpus is the ``text_files`` table, a whole-file scan of the store.
-Documents are the files the featurization notebook reads (see
+Documents are the files the featurization job reads (see
 :mod:`paperlake.sources.documents`).  Every job returns a DataFrame; jobs
 that produce the feature table also write it, as Parquet, to a new folder
 under ``spark.checkpoint.dir`` and return rows read back from it.
@@ -45,12 +45,12 @@ def corpus_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_documents_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The corpus as the notebook reads it: one row per ``folder/*.txt`` file."""
+    """The corpus: one row per ``folder/*.txt`` file with its whole text."""
     return read_documents(text_files(spark, data_dir), setting(spark, TEXT_ROOT))
 
 
 def sample_by_suffix_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook's sample: documents whose name ends in ``9.txt``."""
+    """A one-in-ten sample: documents whose name ends in ``9.txt``."""
     return sample_by_suffix(read_documents_job(spark, data_dir))
 
 
@@ -138,7 +138,7 @@ def write_corpus_features(spark: SparkSession, docs: DataFrame, name: str) -> st
 
 
 def featurize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook's batch job: hashed TF-IDF of the corpus, written as Parquet.
+    """The batch featurization job: hashed TF-IDF of the corpus, written as Parquet.
 
     Returns the written table as ``(filename, idx, count, weight)`` rows,
     zero weights of buckets present in every document included.
@@ -161,7 +161,7 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def featurize_sample(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The notebook's actual run: only ``*9.txt`` files, IDF fitted on them alone."""
+    """Featurize the ``*9.txt`` sample only, with IDF fitted on the sample alone."""
     docs = spread(sample_by_suffix(read_documents_job(spark, data_dir)))
     dest = write_corpus_features(spark, docs, "features-sample")
     return feat.vector_rows(spark.read.parquet(dest), "filename")

@@ -1,8 +1,8 @@
 """The text corpus: one document per ``*.txt`` file one folder below a root.
 
 A whole-file scan of a text folder gives one row per stored file with its
-``path`` and ``content``.  The corpus keeps the files the original notebook's
-``**/*.txt`` glob would read: exactly ``folder/name.txt`` below the root,
+``path`` and ``content``.  The corpus keeps the files a ``*/*.txt`` glob
+under the root reads: exactly ``folder/name.txt`` below the root,
 neither part starting with ``_`` or ``.`` (Hadoop treats such names as
 hidden), and not empty (zero-byte files produce no row in a text scan).
 """
