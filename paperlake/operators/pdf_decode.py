@@ -386,6 +386,11 @@ def pdfminer_pages(data: bytes) -> list[str]:
 DECODERS = {"text-operators": text_operator_pages, "pdfminer": pdfminer_pages}
 
 
+def best_decoder() -> str:
+    """PDFMiner's layout analysis when installed, else the text-operator decoder."""
+    return "pdfminer" if decoder_available("pdfminer") else "text-operators"
+
+
 def decoder_available(name: str) -> bool:
     if name == "pdfminer":
         import importlib.util
