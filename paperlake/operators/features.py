@@ -151,21 +151,27 @@ def featurize(docs: DataFrame, text_col: str = "content", num_features: int = NU
     return model.transform(tf)
 
 
-def write_featurized(docs: DataFrame, dest: str, columns: list[str], text_col: str = "content",
-                     num_features: int = NUM_FEATURES) -> None:
-    """Featurize ``docs`` and write ``columns`` of the result as Parquet.
+def write_weighted(counted: DataFrame, dest: str, columns: list[str],
+                   counts_col: str = "rawFeatures") -> None:
+    """Fit IDF on a table of count vectors, weight it and write ``columns``.
 
-    The term-frequency table is persisted (memory, spilling to disk) for
-    the two passes -- IDF fit and weighting -- and released once the table
-    is written; a lost executor's blocks are recomputed from the source.
+    The count-vector table is persisted (memory, spilling to disk) for the
+    two passes -- IDF fit and weighting -- and released once the table is
+    written; a lost executor's blocks are recomputed from the source.
     """
-    tf = hash_terms(tokenize(docs, text_col, "words"), "words", "rawFeatures", num_features)
-    tf = tf.persist(StorageLevel.MEMORY_AND_DISK)
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        model = IDF(inputCol="rawFeatures", outputCol="features").fit(tf)
-        model.transform(tf).select(*columns).write.mode("errorifexists").parquet(dest)
+        model = IDF(inputCol=counts_col, outputCol="features").fit(counted)
+        model.transform(counted).select(*columns).write.mode("errorifexists").parquet(dest)
     finally:
-        tf.unpersist()
+        counted.unpersist()
+
+
+def write_featurized(docs: DataFrame, dest: str, columns: list[str], text_col: str = "content",
+                     num_features: int = NUM_FEATURES) -> None:
+    """Hash ``docs`` into term-count vectors, weight them and write ``columns``."""
+    tf = hash_terms(tokenize(docs, text_col, "words"), "words", "rawFeatures", num_features)
+    write_weighted(tf, dest, columns)
 
 
 def vector_rows(table: DataFrame, keys, raw_col: str = "rawFeatures",

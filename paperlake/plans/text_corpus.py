@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from paperlake.functions.text import (LIGATURE_CLASS, QUOTE_CLASS, clean_text, count_matches,
                                       expand_ligatures, strip_quotes)
 from paperlake.operators import features as feat
-from paperlake.operators.sinks import write_features
 from paperlake.operators.sketches import heavy_hitters
 from paperlake.plans.config import TEXT_ROOT, setting
 from paperlake.session import scratch_path
@@ -208,10 +207,8 @@ def featurize_corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame
     terms = [r.term for r in vocab.orderBy("idx").select("term").collect()]
     tokens = corpus_tokens(spark, data_dir)
     counted = feat.count_vectors(tokens, terms, "words", "rawFeatures")
-    from pyspark.ml.feature import IDF
-    model = IDF(inputCol="rawFeatures", outputCol="features").fit(counted)
     dest = scratch_path(spark, "vocabulary-features")
-    write_features(model.transform(counted).select(*FEATURE_COLUMNS), dest)
+    feat.write_weighted(counted, dest, FEATURE_COLUMNS)
     rows = feat.vector_rows(spark.read.parquet(dest), "filename")
     return (rows.join(F.broadcast(vocab.select("idx", "term")), "idx")
             .select("filename", "idx", "term", "count", "weight"))
