@@ -245,3 +245,33 @@ def term_counts_in_list(tokens: DataFrame, keys, terms: DataFrame,
     exploded = tokens.select(*keys, F.explode(words_col).alias("__token"))
     joined = exploded.join(terms.select("idx", F.col("term").alias("__token")), "__token")
     return joined.groupBy(*keys, "idx").agg(F.count(F.lit(1)).alias("count"))
+
+
+def fitted_vocabulary(tokens: DataFrame, size: int = NUM_FEATURES, min_df: int = 2,
+                      words_col: str = "words") -> DataFrame:
+    """``(idx, term, term_count, doc_freq)`` fitted on a table of token arrays."""
+    return fit_vocabulary(term_stats(tokens, words_col), size, min_df)
+
+
+def tfidf(docs: DataFrame, dest: str, columns: list[str], method: str = "hash",
+          text_col: str = "content", num_features: int = NUM_FEATURES, min_df: int = 2,
+          vocabulary_dest: str | None = None) -> None:
+    """Write the TF-IDF feature table of ``docs`` by hashing or by a vocabulary.
+
+    ``method="hash"`` counts tokens per hash bucket; ``method="vocabulary"``
+    first fits the ``num_features`` most frequent terms found in at least
+    ``min_df`` documents (written to ``vocabulary_dest``) and counts those.
+    ``columns`` may use ``words``, ``rawFeatures`` and ``features``.
+    """
+    if method == "hash":
+        write_featurized(docs, dest, columns, text_col, num_features)
+        return
+    if method != "vocabulary":
+        raise ValueError(f"unknown method {method!r}; use 'hash' or 'vocabulary'")
+    if vocabulary_dest is None:
+        raise ValueError("the vocabulary method needs vocabulary_dest")
+    tokens = tokenize(docs, text_col, "words")
+    fitted_vocabulary(tokens, num_features, min_df).write.parquet(vocabulary_dest)
+    vocab = docs.sparkSession.read.parquet(vocabulary_dest)
+    terms = [r.term for r in vocab.orderBy("idx").select("term").collect()]
+    write_weighted(count_vectors(tokens, terms, "words", "rawFeatures"), dest, columns)

@@ -102,6 +102,20 @@ def write_objects(rows: DataFrame, dest_root: str) -> DataFrame:
         _object_writer(dest_root, carried), schema)
 
 
+def write_text_files(texts: DataFrame, dest_root: str, key_col: str = "text_key",
+                     text_col: str = "text") -> DataFrame:
+    """Store each text as a UTF-8 file named by ``key_col`` under ``dest_root``.
+
+    Rows with a null text are not written.  Returns the write status rows of
+    :func:`write_objects`.
+    """
+    from pyspark.sql import functions as F
+
+    rows = texts.where(F.col(text_col).isNotNull()).select(
+        F.col(key_col).alias("name"), F.encode(F.col(text_col), "UTF-8").alias("content"))
+    return write_objects(rows, dest_root)
+
+
 def _object_copier(dest_root: str, source_root: str | None):
     def copy(batches):
         dst_fs, dst_base = _filesystem(dest_root)

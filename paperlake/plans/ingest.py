@@ -19,7 +19,7 @@ from paperlake.operators.archive import (archive_inventory, latest_by_key, regul
 from paperlake.operators.pdf import (document_text, extract_pages, join_pages, page_rows,
                                      page_stats, pdf_objects)
 from paperlake.operators.pdf_decode import best_decoder
-from paperlake.operators.sinks import export_text_csv, write_objects
+from paperlake.operators.sinks import export_text_csv, write_objects, write_text_files
 from paperlake.plans.config import SOURCE_PREFIX, setting
 from paperlake.session import bound_arrow_batches, scratch_path
 from paperlake.sources.objects import list_objects, read_objects
@@ -205,9 +205,7 @@ def convert_pdfs(spark: SparkSession, pdfs: DataFrame, name: str) -> DataFrame:
     """
     status = materialize(spark, document_text(extract_pages(pdfs)), f"{name}-status")
     dest = scratch_path(spark, name)
-    texts = status.where(~F.col("failed")).select(
-        F.col("text_key").alias("name"), F.encode("text", "UTF-8").alias("content"))
-    write_objects(texts, dest).write.parquet(dest + "/_written")
+    write_text_files(status.where(~F.col("failed")), dest).write.parquet(dest + "/_written")
     status.where(F.col("failed")).select("key", "error").write.parquet(dest + "/_errors")
     return status
 

@@ -202,13 +202,10 @@ def featurize_corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame
     weight)``.
     """
     vocab_path = scratch_path(spark, "vocabulary")
-    fit_vocabulary_job(spark, data_dir).write.parquet(vocab_path)
-    vocab = spark.read.parquet(vocab_path)
-    terms = [r.term for r in vocab.orderBy("idx").select("term").collect()]
-    tokens = corpus_tokens(spark, data_dir)
-    counted = feat.count_vectors(tokens, terms, "words", "rawFeatures")
     dest = scratch_path(spark, "vocabulary-features")
-    feat.write_weighted(counted, dest, FEATURE_COLUMNS)
+    feat.tfidf(corpus(spark, data_dir), dest, FEATURE_COLUMNS, method="vocabulary",
+               num_features=NUM_FEATURES, min_df=2, vocabulary_dest=vocab_path)
+    vocab = spark.read.parquet(vocab_path)
     rows = feat.vector_rows(spark.read.parquet(dest), "filename")
     return (rows.join(F.broadcast(vocab.select("idx", "term")), "idx")
             .select("filename", "idx", "term", "count", "weight"))

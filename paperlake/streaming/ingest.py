@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from paperlake.functions.keys import has_extension
 from paperlake.operators.archive import regular_members, unsafe_member_name, untar
 from paperlake.operators.pdf import document_text, extract_pages
-from paperlake.operators.sinks import write_objects
+from paperlake.operators.sinks import write_objects, write_text_files
 from paperlake.streaming.runner import batch_path, file_stream, run_until_caught_up, table_schema
 
 MEMBER_COLUMNS = ["archive", "member_index", "name", "size", "md5"]
@@ -54,9 +54,7 @@ def _convert(spark: SparkSession, pdfs: DataFrame, dest: str, batch_id: int, car
     document_text(extract_pages(pdfs.select(*carried, "key", "content"))) \
         .write.mode("overwrite").parquet(path)
     rows = spark.read.parquet(path)
-    texts = rows.where(~F.col("failed")).select(F.col("text_key").alias("name"),
-                                                 F.encode("text", "UTF-8").alias("content"))
-    write_objects(texts, f"{dest}/objects").write.mode("overwrite").parquet(
+    write_text_files(rows.where(~F.col("failed")), f"{dest}/objects").write.mode("overwrite").parquet(
         batch_path(f"{dest}/written", batch_id))
     rows.where(F.col("failed")).select(*carried, "key", "error") \
         .write.mode("overwrite").parquet(batch_path(f"{dest}/errors", batch_id))
