@@ -34,8 +34,32 @@ def _cols(keys) -> list[str]:
     return [keys] if isinstance(keys, str) else list(keys)
 
 
+# The ASCII white-space characters that separate tokens: space, TAB, LF, VT, FF, CR.
+TOKEN_SEPARATOR = "[ \t\n\u000b\f\r]"
+
+
+def tokens_of(text) -> Column:
+    """Spark ML ``Tokenizer`` semantics as built-in, code-generated expressions.
+
+    Lower-case (Java full case mapping, as ``Tokenizer`` uses), then split at
+    every single separator.  Like Java's ``String.split``, empty tokens at
+    the end are dropped, a text of separators only gives no token and the
+    empty text gives one empty token.  ``\z`` anchors at the very end (``$``
+    would also match before a final line terminator such as U+2028).
+    """
+    t = F.col(text) if isinstance(text, str) else text
+    trimmed = F.regexp_replace(F.lower(t), TOKEN_SEPARATOR + "+\\z", "")
+    return (F.when((trimmed == "") & (t != ""), F.array().cast("array<string>"))
+            .otherwise(F.split(trimmed, TOKEN_SEPARATOR, -1)))
+
+
 def tokenize(df: DataFrame, input_col: str = "content", output_col: str = "words") -> DataFrame:
-    """Add the token array of ``input_col`` (which must not be null)."""
+    """Add the token array of ``input_col``; equal to ``Tokenizer``'s output."""
+    return df.withColumn(output_col, tokens_of(input_col))
+
+
+def tokenize_with_ml(df: DataFrame, input_col: str = "content", output_col: str = "words") -> DataFrame:
+    """The same tokens through Spark ML's ``Tokenizer`` (a Scala UDF)."""
     return Tokenizer(inputCol=input_col, outputCol=output_col).transform(df)
 
 

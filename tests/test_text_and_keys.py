@@ -155,3 +155,13 @@ def test_heavy_hitters_with_pruning(spark):
             assert term not in got
     for term, est in got.items():
         assert exact[term] - error * total <= est <= exact[term]
+
+
+def test_builtin_tokens_equal_ml_tokenizer(spark):
+    # Made-up texts around the separators and case-mapping edge cases.
+    texts = ["", " ", "\f", "a", "A b", "a\n\nb", " a", "a \n\n\f", "a \u2028", "a\u2028 ", "ΟΔΟΣ ΣΟΦΟΣ.",
+             "İstanbul", "a\x0bb\rc", "x\u0085", "tab\tend\t", "\r\n", "a\xa0b ", "ﬁ Ligature", "\n\na"]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, content string")
+    built = {r.i: r.words for r in feat.tokenize(df).collect()}
+    ml = {r.i: r.words for r in feat.tokenize_with_ml(df).collect()}
+    assert built == ml
