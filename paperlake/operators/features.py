@@ -39,7 +39,7 @@ TOKEN_SEPARATOR = "[ \t\n\u000b\f\r]"
 
 
 def tokens_of(text) -> Column:
-    """Spark ML ``Tokenizer`` semantics as built-in, code-generated expressions.
+    r"""Spark ML ``Tokenizer`` semantics as built-in, code-generated expressions.
 
     Lower-case (Java full case mapping, as ``Tokenizer`` uses), then split at
     every single separator.  Like Java's ``String.split``, empty tokens at

@@ -1,62 +1,37 @@
-"""Bounded-memory summaries computed per partition and merged with Spark.
+"""Bounded-memory summaries computed per task and merged with Spark.
 
-``heavy_hitters`` keeps a Misra-Gries summary of ``k`` counters per task.
-Each pruning step removes at least ``k + 1`` occurrences for every unit it
-subtracts from a counter, so a counter under-counts its term by at most
-``T_i / (k + 1)`` where ``T_i`` is the task's token count.  Summing the
-per-task summaries (one partially aggregated shuffle of at most ``k`` rows
-per task) under-counts by at most ``T / (k + 1)`` overall.
+``heavy_hitters`` uses Spark's ``approx_top_k`` aggregate, a frequent-items
+sketch kept per task (at most ``tracked`` counters) and merged across tasks
+in the JVM.  Its estimates are within ``3.5 / tracked`` of the total count
+of the true counts, in either direction; ``tracked`` is chosen so that this
+is below the requested ``error``.
 """
 
 from __future__ import annotations
 
-import pandas as pd
-import pyarrow as pa
-import pyarrow.compute as pc
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-SUMMARY_SCHEMA = "term string, count long, tokens long"
-
-
-def _misra_gries(k: int):
-    def summarize(batches):
-        counters = pd.Series(dtype="int64")
-        total = 0
-        for batch in batches:
-            flat = pc.list_flatten(batch.column(0))
-            total += len(flat)
-            if len(flat) == 0:
-                continue
-            vc = pc.value_counts(flat)
-            counts = pd.Series(vc.field("counts").to_numpy(zero_copy_only=False).astype("int64"),
-                               index=vc.field("values").to_pandas())
-            counters = counters.add(counts, fill_value=0).astype("int64")
-            if len(counters) > k:
-                cut = counters.nlargest(k + 1).iloc[-1]
-                counters = counters[counters > cut] - cut
-        terms = counters.index.tolist()
-        yield pa.RecordBatch.from_arrays(
-            [pa.array(terms + [None], pa.string()),
-             pa.array(counters.tolist() + [0], pa.int64()),
-             pa.array([0] * len(terms) + [total], pa.int64())],
-            names=["term", "count", "tokens"])
-    return summarize
-
 
 def heavy_hitters(tokens: DataFrame, words_col: str = "words", share: float = 0.001,
                   error: float = 0.00005) -> DataFrame:
     """``(term, est_count)`` of terms holding about ``share`` of all tokens.
 
-    Estimates are at most ``error * T`` below the true count and never
-    above it.  A term is reported when its estimate reaches
+    Estimates are within ``error * T`` of the true counts (``T`` = all
+    tokens).  A term is reported when its estimate reaches
     ``(share - error) * T``: every term at or above ``share * T`` is
-    reported and none below ``(share - 2 * error) * T``.
+    reported and none below ``(share - 2 * error) * T``.  One pass over the
+    tokens; each task keeps one sketch, and the single merged sketch is
+    bounded by ``tracked`` counters whatever the corpus size.
     """
-    k = int(1.0 / error)
-    summary = tokens.select(words_col).mapInArrow(_misra_gries(k), SUMMARY_SCHEMA)
-    merged = summary.groupBy("term").agg(F.sum("count").alias("est"), F.sum("tokens").alias("tokens"))
-    total = merged.where(F.col("term").isNull()).select(F.sum("tokens")).scalar()
-    return (merged.where(F.col("term").isNotNull()
-                         & (F.col("est") >= F.lit(share - error) * total))
-            .select("term", F.col("est").cast("double").alias("est_count")))
+    threshold = share - error
+    k = int(math.ceil(1.0 / threshold))
+    tracked = max(k, int(math.ceil(4.0 / error)))
+    summary = (tokens.select(F.explode(words_col).alias("term"))
+               .agg(F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"),
+                    F.count(F.lit(1)).alias("total")))
+    return (summary.select(F.inline("top"), "total")
+            .where(F.col("count") >= F.lit(threshold) * F.col("total"))
+            .select(F.col("item").alias("term"), F.col("count").cast("double").alias("est_count")))

@@ -154,7 +154,7 @@ def test_heavy_hitters_with_pruning(spark):
         if n < (share - 2 * error) * total:
             assert term not in got
     for term, est in got.items():
-        assert exact[term] - error * total <= est <= exact[term]
+        assert abs(est - exact[term]) <= error * total
 
 
 def test_builtin_tokens_equal_ml_tokenizer(spark):
