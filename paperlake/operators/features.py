@@ -1,7 +1,8 @@
 """Term features: tokens, hashed term frequencies, IDF and vocabularies.
 
-Tokenizing and hashing use Spark ML's ``Tokenizer`` and ``HashingTF`` so
-that tokens and bucket numbers are exactly Spark's:
+Tokens are exactly those of Spark ML's ``Tokenizer`` (computed with
+built-in, code-generated string functions) and buckets exactly those of
+``HashingTF``:
 
 * tokens are the lower-cased text split at every single ASCII white-space
   character; empty tokens before or between separators are kept, trailing
