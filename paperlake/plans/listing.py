@@ -54,24 +54,25 @@ def shard_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy one shard of the source bucket without its ``pdf/`` prefix.
 
     Repeated listing lines are copied once; keys missing from the bucket are
-    reported, never fatal.  The status table is materialized once, so the
-    copy runs once per job.
+    reported, never fatal.  The selected keys (metadata) are joined to the
+    objects so that the key list, not the object bytes, is what Spark may
+    broadcast or shuffle; the status table is materialized once, so the copy
+    runs once per job.
     """
     selected = (listing_keys(spark, data_dir)
                 .where(F.col("key").isNotNull() & in_shard("key", SHARD_VALUES))
                 .select(F.col("key").alias("source_key")).distinct()
                 .withColumn("dest_key", strip_prefix("source_key", setting(spark, SOURCE_PREFIX))))
-    source = archives(spark, data_dir).select(F.col("key").alias("source_key"), "size", "content")
-    found = selected.join(source, "source_key", "left")
-    present = found.where(F.col("content").isNotNull())
+    objects = archives(spark, data_dir).select(F.col("key").alias("source_key"), "content")
+    present = objects.join(selected, "source_key")
     copied = copy_objects(present.select(F.col("source_key").alias("key"), "dest_key", "content"),
                           scratch_path(spark, "shard-copy"))
     status = materialize(spark, copied, "shard-copy-status")
-    return (found.select("source_key", "dest_key", "size")
-            .join(status.select(F.col("key").alias("source_key"), "ok"), "source_key", "left")
+    return (selected
+            .join(status.select(F.col("key").alias("source_key"), "bytes", "ok"), "source_key", "left")
             .select("source_key", "dest_key",
                     F.coalesce(F.col("ok"), F.lit(False)).alias("copied"),
-                    F.when(F.col("ok"), F.col("size")).cast("long").alias("bytes")))
+                    F.when(F.col("ok"), F.col("bytes")).cast("long").alias("bytes")))
 
 
 def copy_objects_job(spark: SparkSession, data_dir: str) -> DataFrame:
