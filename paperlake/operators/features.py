@@ -278,6 +278,26 @@ def fitted_vocabulary(tokens: DataFrame, size: int = NUM_FEATURES, min_df: int =
     return fit_vocabulary(term_stats(tokens, words_col), size, min_df)
 
 
+def vocabulary_rows(tokens: DataFrame, keys, vocabulary: DataFrame, n_docs,
+                    words_col: str = "words") -> DataFrame:
+    """``(keys..., idx, term, count, weight)`` of a fitted vocabulary, row by row.
+
+    Tokens are joined to the vocabulary (at most its ``size`` rows, so it is
+    broadcast) and counted per document and term; the count is combined on
+    the map side, so only one row per (document, term) is shuffled.  The
+    weight uses the vocabulary's own document frequencies.
+    """
+    keys = _cols(keys)
+    table = F.broadcast(vocabulary.select("idx", F.col("term").alias("__t"), F.col("doc_freq").alias("__df")))
+    occurrences = tokens.select(*keys, F.explode(words_col).alias("__t"))
+    counted = (occurrences.join(table, "__t")
+               .groupBy(*keys, "idx")
+               .agg(F.first("__t").alias("term"), F.count(F.lit(1)).alias("count"),
+                    F.first("__df").alias("__df")))
+    return counted.select(*keys, "idx", "term", "count",
+                          (F.col("count") * idf(n_docs, "__df")).alias("weight"))
+
+
 def tfidf(docs: DataFrame, dest: str, columns: list[str], method: str = "hash",
           text_col: str = "content", num_features: int = NUM_FEATURES, min_df: int = 2,
           vocabulary_dest: str | None = None) -> None:

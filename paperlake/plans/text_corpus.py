@@ -196,19 +196,20 @@ def fit_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def featurize_corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
     """TF-IDF over a fitted vocabulary instead of hash buckets.
 
-    The vocabulary is fitted, written, and its terms (at most 65,536, the
-    model) loaded into a count-vectorizer model; the feature table is then
-    written like the hashed one.  Rows are ``(filename, idx, term, count,
-    weight)``.
+    The vocabulary (the 65,536 most frequent terms in two or more documents)
+    is fitted and stored with its indices; each document's vocabulary terms
+    are then counted and weighted, and the feature table is written as
+    ``(filename, idx, term, count, weight)`` rows, which are returned.
     """
+    docs = corpus(spark, data_dir)
+    tokens = feat.tokenize(docs)
     vocab_path = scratch_path(spark, "vocabulary")
-    dest = scratch_path(spark, "vocabulary-features")
-    feat.tfidf(corpus(spark, data_dir), dest, FEATURE_COLUMNS, method="vocabulary",
-               num_features=NUM_FEATURES, min_df=2, vocabulary_dest=vocab_path)
+    feat.fitted_vocabulary(tokens, NUM_FEATURES, 2).write.parquet(vocab_path)
     vocab = spark.read.parquet(vocab_path)
-    rows = feat.vector_rows(spark.read.parquet(dest), "filename")
-    return (rows.join(F.broadcast(vocab.select("idx", "term")), "idx")
-            .select("filename", "idx", "term", "count", "weight"))
+    rows = feat.vocabulary_rows(tokens, "filename", vocab, feat.document_count(docs))
+    dest = scratch_path(spark, "vocabulary-features")
+    rows.select("filename", "idx", "term", "count", "weight").write.mode("errorifexists").parquet(dest)
+    return spark.read.parquet(dest)
 
 
 def top_terms_per_document(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -165,3 +165,21 @@ def test_builtin_tokens_equal_ml_tokenizer(spark):
     built = {r.i: r.words for r in feat.tokenize(df).collect()}
     ml = {r.i: r.words for r in feat.tokenize_with_ml(df).collect()}
     assert built == ml
+
+
+def test_vocabulary_feature_table_writer(spark, workdir):
+    import os
+
+    docs = spark.createDataFrame([("d1", "a a b"), ("d2", "a c"), ("d3", "A b  b")], "filename string, content string")
+    dest, vocab = os.path.join(workdir, "features"), os.path.join(workdir, "vocab")
+    feat.tfidf(docs, dest, ["filename", "words", "rawFeatures", "features"], method="vocabulary",
+               num_features=10, min_df=2, vocabulary_dest=vocab)
+    rows = {r.filename: r for r in spark.read.parquet(dest).collect()}
+    assert [(r.idx, r.term) for r in spark.read.parquet(vocab).orderBy("idx").collect()] == [(0, "a"), (1, "b")]
+    assert dict(zip(rows["d1"].rawFeatures.indices, rows["d1"].rawFeatures.values)) == {0: 2.0, 1: 1.0}
+    assert [round(v, 6) for v in rows["d3"].features.values] == [0.0, 0.575364]
+    long_rows = feat.vocabulary_rows(feat.tokenize(docs), "filename",
+                                     spark.read.parquet(vocab), feat.document_count(docs)).collect()
+    got = {(r.filename, r.term): (r["count"], round(r.weight, 6)) for r in long_rows}
+    assert got == {("d1", "a"): (2, 0.0), ("d1", "b"): (1, 0.287682), ("d2", "a"): (1, 0.0),
+                   ("d3", "a"): (1, 0.0), ("d3", "b"): (2, 0.575364)}
