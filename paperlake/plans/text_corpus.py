@@ -9,6 +9,7 @@ under ``spark.checkpoint.dir`` and return rows read back from it.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -202,13 +203,18 @@ def featurize_corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame
     ``(filename, idx, term, count, weight)`` rows, which are returned.
     """
     docs = corpus(spark, data_dir)
-    tokens = feat.tokenize(docs)
-    vocab_path = scratch_path(spark, "vocabulary")
-    feat.fitted_vocabulary(tokens, NUM_FEATURES, 2).write.parquet(vocab_path)
-    vocab = spark.read.parquet(vocab_path)
-    rows = feat.vocabulary_rows(tokens, "filename", vocab, feat.document_count(docs))
-    dest = scratch_path(spark, "vocabulary-features")
-    rows.select("filename", "idx", "term", "count", "weight").write.mode("errorifexists").parquet(dest)
+    # Both passes (fitting, then counting) read the same tokens; they are
+    # kept (memory, spilling to disk) until the feature table is written.
+    tokens = feat.tokenize(docs).select("filename", "words").persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        vocab_path = scratch_path(spark, "vocabulary")
+        feat.fitted_vocabulary(tokens, NUM_FEATURES, 2).write.parquet(vocab_path)
+        vocab = spark.read.parquet(vocab_path)
+        rows = feat.vocabulary_rows(tokens, "filename", vocab, feat.document_count(docs))
+        dest = scratch_path(spark, "vocabulary-features")
+        rows.select("filename", "idx", "term", "count", "weight").write.mode("errorifexists").parquet(dest)
+    finally:
+        tokens.unpersist()
     return spark.read.parquet(dest)
 
 
