@@ -16,13 +16,6 @@ from pyspark.sql import functions as F
 DOCUMENT_NAME = r"^[^/_.][^/]*/[^/_.][^/]*\.txt$"
 
 
-def relative_path(path, root: str) -> Column:
-    """The path below ``root``; null for paths outside it."""
-    p = F.col(path) if isinstance(path, str) else path
-    return F.when(p.startswith(root), F.substr(p, F.lit(len(root) + 1))).otherwise(
-        F.lit(None).cast("string"))
-
-
 def is_document(path, length, root: str, pattern: str = DOCUMENT_NAME) -> Column:
     """True for stored files that belong to the text corpus."""
     p = F.col(path) if isinstance(path, str) else path
