@@ -98,4 +98,4 @@ def glob_regex(pattern: str) -> str:
             out.append(ch)
         else:
             out.append("\\" + ch)
-    return "^" + "".join(out) + "$"
+    return "^" + "".join(out) + "\\z"

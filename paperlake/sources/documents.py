@@ -13,7 +13,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 # One folder level, then a file name ending in ".txt"; no part hidden.
-DOCUMENT_NAME = r"^[^/_.][^/]*/[^/_.][^/]*\.txt$"
+# (``\z`` is the very end; Java's ``$`` would also match before a final
+# line terminator.)
+DOCUMENT_NAME = r"^[^/_.][^/]*/[^/_.][^/]*\.txt\z"
 
 
 def is_document(path, length, root: str, pattern: str = DOCUMENT_NAME) -> Column:
