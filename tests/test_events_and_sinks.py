@@ -64,3 +64,14 @@ def test_copy_objects_status(spark, workdir):
     again = {r.key: (r.bytes, r.ok) for r in copy_objects(manifest, workdir).collect()}
     assert again == got
     assert sorted(os.listdir(os.path.join(workdir, "m"))) == ["a"]
+
+
+def test_write_text_files_utf8(spark, workdir):
+    from paperlake.operators.sinks import write_text_files
+
+    texts = spark.createDataFrame([("a/x.txt", "ünïcode\ftext\n"), ("b.txt", None), ("../c.txt", "no")],
+                                  "text_key string, text string")
+    status = {r.name: r.written for r in write_text_files(texts, workdir).collect()}
+    assert status == {"a/x.txt": True, "../c.txt": False}
+    with open(os.path.join(workdir, "a/x.txt"), "rb") as f:
+        assert f.read() == "ünïcode\ftext\n".encode("utf-8")

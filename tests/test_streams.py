@@ -77,3 +77,22 @@ def test_stream_event_keys_once(spark, sf001, workdir):
                      "first_received"))
     assert rows.groupBy("message_id", "record_pos").count().where("count > 1").count() == 0
     assert_same_rows(spark_rows(rows.select(*batch.columns)), spark_rows(batch))
+
+
+def test_stream_ingest_restart(spark, sf001, workdir):
+    arch_src = os.path.join(sf001, "archives.parquet")
+    pdf_src = os.path.join(sf001, "loose_pdfs.parquet")
+    arch_parts = halves(pq.read_metadata(arch_src).num_rows)
+    pdf_parts = halves(pq.read_metadata(pdf_src).num_rows)
+    landing, dest, ckpt = f"{workdir}/land", f"{workdir}/out", f"{workdir}/ckpt"
+    for upto in (1, 2):
+        land(arch_src, landing, "archives", arch_parts, upto)
+        land(pdf_src, landing, "loose_pdfs", pdf_parts, upto)
+        sin.stream_ingest(spark, landing, "archives-*.parquet", landing, "loose_pdfs-*.parquet", dest, ckpt)
+    rows = sin.read_rows(spark, dest).select("source", "member_index", "key", "text", "failed")
+    once = f"{workdir}/once"
+    sin.stream_ingest(spark, os.path.dirname(arch_src), "archives.parquet", os.path.dirname(pdf_src),
+                      "loose_pdfs.parquet", once, f"{workdir}/ckpt-once")
+    whole = sin.read_rows(spark, once).select("source", "member_index", "key", "text", "failed")
+    assert_same_rows(spark_rows(rows), spark_rows(whole))
+    assert rows.where(F.col("source").isNotNull()).count() > 0
