@@ -159,6 +159,24 @@ def tfidf_rows(docs: DataFrame, keys, text_col: str = "content",
     return apply_idf(counts, model, n_docs, num_features).select(*keys, "idx", "count", "weight")
 
 
+def write_tfidf_rows(docs: DataFrame, keys, dest: str, text_col: str = "content",
+                     num_features: int = NUM_FEATURES) -> None:
+    """Write ``(keys..., idx, count, weight)`` rows with IDF fitted on ``docs``.
+
+    The (document, bucket) counts are persisted (memory, spilling to disk)
+    for the fit and the weighting and released once the rows are written.
+    """
+    keys = _cols(keys)
+    counts = bucket_counts(docs, keys, text_col, num_features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        n_docs = document_count(docs)
+        model = fit_idf(counts, n_docs)
+        (apply_idf(counts, model, n_docs, num_features).select(*keys, "idx", "count", "weight")
+         .write.mode("errorifexists").parquet(dest))
+    finally:
+        counts.unpersist()
+
+
 # ---------------------------------------------------------------------------
 # Vector tables (the written feature table)
 

@@ -170,7 +170,9 @@ def featurize_sample(spark: SparkSession, data_dir: str) -> DataFrame:
 def tfidf_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hashed TF-IDF after the extractor's clean-up of ligatures and quotes."""
     docs = corpus(spark, data_dir).select("filename", clean_text("content").alias("content"))
-    return feat.tfidf_rows(docs, "filename", "content", NUM_FEATURES)
+    dest = scratch_path(spark, "cleaned-features")
+    feat.write_tfidf_rows(docs, "filename", dest, "content", NUM_FEATURES)
+    return spark.read.parquet(dest)
 
 
 def featurize_documents(spark: SparkSession, data_dir: str) -> DataFrame:

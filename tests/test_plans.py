@@ -18,7 +18,8 @@ def formatted(df) -> str:
 
 
 def test_feature_rows_stay_in_the_jvm(spark, sf0001):
-    rows = text_corpus.tfidf_cleaned(spark, sf0001)
+    docs = text_corpus.read_documents_job(spark, sf0001)
+    rows = feat.tfidf_rows(docs, "filename")
     plan = formatted(rows)
     for python_node in ("BatchEvalPython", "ArrowEvalPython", "MapInArrow", "MapInPandas"):
         assert python_node not in plan
