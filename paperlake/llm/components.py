@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from paperlake.llm.store import written
@@ -35,9 +35,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     state = None
     edges = edges.select("a", "b").where("a != b")
     while True:
-        edges = written(_small_star(_large_star(edges)), "components")
-        seen = edges.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if seen == state:
+        seen = Observation()
+        edges = written(_small_star(_large_star(edges)).observe(
+            seen, F.count("*").alias("n"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)")).alias("mark")), "components")
+        if seen.get == state:
             return edges.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(
                 edges.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct())
-        state = seen
+        state = seen.get

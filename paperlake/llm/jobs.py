@@ -8,9 +8,17 @@ from pyspark.sql import functions as F
 from paperlake.llm.near_duplicates import near_duplicates
 from paperlake.llm.packing import pack
 from paperlake.llm.token_files import read_token_files, write_token_files
+from paperlake.llm.weak_labels import classify, train
 from paperlake.sources.tables import read_table
 
 
+def fit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's probability of being unfit for training, and whether it stays."""
+    docs = read_table(spark, data_dir, "documents")
+    model, _ = train(docs, read_table(spark, data_dir, "labels"))
+    return classify(docs.select("doc_id", "text"), model).drop("text")
+
+
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's near-duplicate group and whether it is the one to keep."""
     return near_duplicates(read_table(spark, data_dir, "documents"))

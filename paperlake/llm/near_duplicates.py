@@ -159,9 +159,10 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
                    & (F.col("x.part") != F.col("y.part"))
                    & ((F.col("y.part") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))) & possible)
              .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
-    links = links.unionByName(_confirmed(apart.join(stars, ["a", "b"], "left_anti"), sets, percent))
+    more = _confirmed(apart.join(stars, ["a", "b"], "left_anti"), sets, percent)
+    stars = found.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
 
-    components = connected_components(links)
+    components = connected_components(stars.unionByName(more))
     classes = (classes.join(components, classes["id"] == components["node"], "left")
                .select("set_a", "set_b", F.coalesce("component", "id").alias("component")))
     alone = F.col("shingles") == 0
