@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from paperlake.llm.encoding import TextEncoder, tokenizer_path
+from paperlake.llm.encoding import encoder, tokenizer_path
 
 WINDOW = 2048
 _SCHEMA = ("{id} {type}, start bigint, length bigint, token_ids binary, doc_tokens bigint, "
@@ -110,7 +110,7 @@ def _cut(pieces: list[tuple], n: int) -> tuple[list[tuple], list[tuple]]:
 
 def _pack(batches: Iterator[pa.RecordBatch], names: list[str], tokenizer: str, end_id: int,
           window: int) -> Iterator[pa.RecordBatch]:
-    encoder, packer = TextEncoder(tokenizer), SquaresPacker(window)
+    encode, packer = encoder(tokenizer).encode, SquaresPacker(window)
     end = np.array([end_id], "<u4")
     sequence = TaskContext.get().partitionId() << 33
     id_type, rows, size = pa.null(), [], 0
@@ -126,7 +126,7 @@ def _pack(batches: Iterator[pa.RecordBatch], names: list[str], tokenizer: str, e
         for batch in batches:
             id_type = batch.schema.field(0).type
             for doc, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                yield from packer.add(doc, np.concatenate([np.frombuffer(encoder.encode(text.as_py()), "<u4"), end]))
+                yield from packer.add(doc, np.concatenate([np.frombuffer(encode(text.as_py()), "<u4"), end]))
         yield from packer.finish()
 
     for held in windows():

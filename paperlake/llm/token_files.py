@@ -24,22 +24,22 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from paperlake.files import filesystem
-from paperlake.llm.encoding import TextEncoder, tokenizer_path
+from paperlake.llm.encoding import encoder, tokenizer_path
 from paperlake.llm.store import written
 from paperlake.session import scratch_path
 
 
 def _write_parts(batches: Iterator[pa.RecordBatch], folder: str, tokenizer: str,
                  end_id: int) -> Iterator[pa.RecordBatch]:
-    encoder = TextEncoder(tokenizer)
-    dtype = np.dtype("<u2" if max(encoder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
+    coder = encoder(tokenizer)
+    dtype = np.dtype("<u2" if max(coder.tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else "<u4")
     store, base = filesystem(folder)
     name, ids, offsets = f"part-{uuid.uuid4().hex}", [], [0]
     end = np.array([end_id], dtype).tobytes()
     with store.open_output_stream(f"{base}/{name}.bin") as out:
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                tokens = np.frombuffer(encoder.encode(text.as_py()), "<u4").astype(dtype)
+                tokens = np.frombuffer(coder.encode(text.as_py()), "<u4").astype(dtype)
                 out.write(tokens.tobytes() + end)
                 ids.append(doc_id)
                 offsets.append(offsets[-1] + len(tokens) + 1)
