@@ -6,12 +6,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from paperlake.llm.near_duplicates import near_duplicates
+from paperlake.llm.outliers import outliers
 from paperlake.llm.packing import pack
 from paperlake.llm.token_files import read_token_files, write_token_files
 from paperlake.llm.weak_labels import classify, train
 from paperlake.sources.tables import read_table
 
 
+def document_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Statistics of every document and whether they are normal for its language and source."""
+    return outliers(read_table(spark, data_dir, "documents"))
+
+
 def fit_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's probability of being unfit for training, and whether it stays."""
     docs = read_table(spark, data_dir, "documents")
