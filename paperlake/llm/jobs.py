@@ -5,9 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlake.llm.leaks import leaks
+from paperlake.llm.main_text import extract_main_text
 from paperlake.llm.near_duplicates import near_duplicates
 from paperlake.llm.outliers import outliers
 from paperlake.llm.packing import pack
+from paperlake.llm.repeated_sentences import without_repeated_sentences
 from paperlake.llm.token_files import read_token_files, write_token_files
 from paperlake.llm.weak_labels import classify, train
 from paperlake.sources.tables import read_table
@@ -40,3 +43,19 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into training windows; one row per piece with its checksum."""
     return pack(read_table(spark, data_dir, "documents")).select(
         "doc_id", "start", "length", F.crc32("token_ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return extract_main_text(read_table(spark, data_dir, "pages")).select(
+        "page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Benchmark items found in documents, also when reworded with other numbers and names."""
+    return leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))
+
+
+def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All documents without the runs of sentences that an earlier one holds."""
+    return without_repeated_sentences(read_table(spark, data_dir, "documents"))
