@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from paperlake.llm import language_model
 from paperlake.llm.leaks import leaks
 from paperlake.llm.main_text import extract_main_text
 from paperlake.llm.near_duplicates import near_duplicates
@@ -59,3 +60,13 @@ def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 def documents_without_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
     """All documents without the runs of sentences that an earlier one holds."""
     return without_repeated_sentences(read_table(spark, data_dir, "documents"))
+
+
+def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability by a model trained on six sevenths of them."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    model = language_model.train(docs.where(~held_out))
+    return language_model.score(docs, model).select(
+        "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model["tokens"]).cast("long").alias("train_tokens"),
+        "base_score", "score")
