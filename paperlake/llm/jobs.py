@@ -11,6 +11,7 @@ from paperlake.llm.main_text import extract_main_text
 from paperlake.llm.near_duplicates import near_duplicates
 from paperlake.llm.outliers import outliers
 from paperlake.llm.packing import pack
+from paperlake.llm.repeated_bytes import without_repeated_bytes
 from paperlake.llm.repeated_sentences import without_repeated_sentences
 from paperlake.llm.token_files import read_token_files, write_token_files
 from paperlake.llm.weak_labels import classify, train
@@ -70,3 +71,10 @@ def scored_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return language_model.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "n_tokens", "n_known", F.lit(model["tokens"]).cast("long").alias("train_tokens"),
         "base_score", "score")
+
+
+def documents_without_copied_bytes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings of earlier ones."""
+    return without_repeated_bytes(read_table(spark, data_dir, "documents")).select(
+        "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
