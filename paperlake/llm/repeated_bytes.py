@@ -94,7 +94,7 @@ def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
         after = np.zeros(n, np.int64)
         after[:-width] = rank[width:] + 1
         pairs = rank * (int(rank.max()) + 2) + after
-        order = np.argsort(pairs, kind="stable")
+        order = np.argsort(pairs)
         ranked = pairs[order]
         rank = np.empty(n, np.int64)
         rank[order] = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]]))
@@ -155,7 +155,7 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         yield searched(held)
 
 
-def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
+def _cut(batches: Iterator[pa.RecordBatch], length: int, as_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
         for doc, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
@@ -167,20 +167,22 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBa
                 else:
                     merged.append([a, b])
             edges = [0, *(x for s in merged for x in s), len(data)]
+            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
             out.append({"id": doc, "n_bytes": len(data), "spans": [{"start": a, "end": b} for a, b in merged],
-                        "kept": b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))})
+                        "kept": kept.decode(errors="ignore") if as_text else kept})
         if out:
             yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
                 ("id", pa.int64()), ("n_bytes", pa.int64()),
-                ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))), ("kept", pa.binary())]))
+                ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
+                ("kept", pa.string() if as_text else pa.binary())]))
 
 
 def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           length: int = LENGTH) -> DataFrame:
+                           length: int = LENGTH, as_text: bool = False) -> DataFrame:
     """``(id, n_bytes, spans, kept)`` for every document.
 
     ``spans`` are the removed byte ranges and ``kept`` the remaining UTF-8
-    bytes.  A byte goes if a string of ``length`` bytes over it also starts in
+    bytes, or with ``as_text`` their text without characters that were cut.  A byte goes if a string of ``length`` bytes over it also starts in
     a document with a smaller id; strings are judged on the texts as given and
     never cross documents.  ``length`` is from 17 to 64.
 
@@ -206,6 +208,6 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
              .groupBy("id").agg(F.collect_list(F.struct((F.col("at") + F.col("begin")).alias("a"),
                                                         (F.col("at") + F.col("end")).alias("b"))).alias("spans")))
     return own.join(written(spans, "spans"), "id", "left").mapInArrow(
-        lambda b: _cut(b, length),
-        "id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
+        lambda b: _cut(b, length, as_text), "id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, "
+        f"kept {'string' if as_text else 'binary'}"
     ).withColumnRenamed("id", id_col)

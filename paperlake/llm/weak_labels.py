@@ -95,14 +95,15 @@ def features(docs: DataFrame, text_col: str = "text") -> DataFrame:
 
 
 def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-          training_rows: int = TRAINING_ROWS) -> tuple[LogisticRegressionModel, dict[str, np.ndarray]]:
+          training_rows: int = TRAINING_ROWS) -> tuple[LogisticRegressionModel | None, dict[str, np.ndarray]]:
     """Estimate the labellers on all documents and fit the scorer.
 
     ``labels`` has ``id_col``, ``quality`` and ``toxic`` (0, 1 or null) for some
     documents.  The labellers' tables come from the counts of vote patterns of
     all documents: at most three to the number of labellers.  The scorer is
     fitted on about ``training_rows`` annotated documents, chosen by a hash of
-    their id.  Returns the model and each labeller's table.
+    their id.  Returns the model, or None if there is no document to learn
+    from, and each labeller's table.  Rows with a null id are not learned from.
     """
     marks = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(
         F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
@@ -120,6 +121,8 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     patterns = np.array([[r[k] for k in names] for r in seen]).reshape(len(seen), len(names))
     tables, _, unfit = posteriors(patterns, np.array([r["n"] for r in seen], float))
     marked = sum(r["m"] for r in seen)
+    if not marked:
+        return None, dict(zip(names, tables))
 
     key = F.concat_ws(",", *names)
     known = F.create_map(*chain.from_iterable(
@@ -136,9 +139,14 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     return model, dict(zip(names, tables))
 
 
-def classify(docs: DataFrame, model: LogisticRegressionModel, text_col: str = "text",
+def classify(docs: DataFrame, model: LogisticRegressionModel | None, text_col: str = "text",
              limit: float = 0.5) -> DataFrame:
-    """``docs`` with the model's probability of "unfit" and whether to keep the row."""
+    """``docs`` with the model's probability of "unfit" and whether to keep the row.
+
+    Null texts count as empty.  Without a model every row stays.
+    """
+    if model is None:
+        return docs.withColumns({"unfit": F.lit(0.0), "kept": F.lit(True)})
     scored = model.transform(features(docs, text_col))
     return scored.withColumn("unfit", vector_to_array("probability")[1]).select(
         *docs.columns, "unfit", (F.col("unfit") < limit).alias("kept"))
