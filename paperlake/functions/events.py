@@ -17,8 +17,10 @@ RECORDS_TYPE = ("array<struct<eventTime: string, eventName: string, "
 
 
 def body_json(body="body") -> Column:
+    """The body as one JSON value, or null if it isn't one, or if more text follows it."""
     b = F.col(body) if isinstance(body, str) else body
-    return F.try_parse_json(b)
+    values = F.try_parse_json(F.concat(F.lit("["), b, F.lit("]")))
+    return F.when(F.try_variant_get(values, "$[1]", "variant").isNull(), F.try_variant_get(values, "$[0]", "variant"))
 
 
 def body_records(body="body") -> Column:

@@ -154,7 +154,7 @@ def regular_members(members: DataFrame) -> DataFrame:
 def unsafe_member_name(name) -> Column:
     """Absolute names and names with a ``..`` segment."""
     n = F.col(name) if isinstance(name, str) else name
-    return n.startswith("/") | n.rlike(r"(^|/)\.\.(/|$)")
+    return n.startswith("/") | n.rlike(r"(^|/)\.\.(/|\z)")
 
 
 def latest_by_key(members: DataFrame, key: str = "name",

@@ -285,7 +285,7 @@ def term_counts_in_list(tokens: DataFrame, keys, terms: DataFrame,
     statistics show it is small and shuffles otherwise.
     """
     keys = _cols(keys)
-    exploded = tokens.select(*keys, F.explode(words_col).alias("__token"))
+    exploded = tokens.select(*keys, F.explode_outer(words_col).alias("__token")).where("__token is not null")
     joined = exploded.join(terms.select("idx", F.col("term").alias("__token")), "__token")
     return joined.groupBy(*keys, "idx").agg(F.count(F.lit(1)).alias("count"))
 

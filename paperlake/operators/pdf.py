@@ -15,21 +15,20 @@ from pyspark.sql import functions as F
 
 from paperlake.functions.keys import has_extension, swap_extension
 from paperlake.functions.text import clean_text
-from paperlake.operators.pdf_decode import DECODERS, decoder_available
+from paperlake.operators.pdf_decode import text_operator_pages
 
 PAGES_SCHEMA = "key string, pages array<string>, error string"
 
 
-def _extract(decoder_name: str, carried: list[str]):
+def _extract(carried: list[str]):
     def extract(batches):
-        decode = DECODERS[decoder_name]
         for batch in batches:
             keys = batch.column("key").to_pylist()
             contents = batch.column("content")
             pages, errors = [], []
             for i in range(len(keys)):
                 try:
-                    pages.append(decode(contents[i].as_py()))
+                    pages.append(text_operator_pages(contents[i].as_py()))
                     errors.append(None)
                 except Exception as exc:
                     pages.append(None)
@@ -41,19 +40,16 @@ def _extract(decoder_name: str, carried: list[str]):
     return extract
 
 
-def extract_pages(pdfs: DataFrame, decoder: str = "text-operators") -> DataFrame:
+def extract_pages(pdfs: DataFrame) -> DataFrame:
     """``(..., key, pages, error)`` for each ``(key, content)`` PDF object.
 
     Columns other than ``key`` and ``content`` are carried through.
     """
-    if not decoder_available(decoder):
-        raise RuntimeError(f"PDF decoder {decoder!r} is not installed; "
-                           f"available: {[d for d in DECODERS if decoder_available(d)]}")
     carried = [c for c in pdfs.columns if c not in ("key", "content")]
     schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}"
                        for f in pdfs.schema.fields if f.name in carried)
     schema = (schema + ", " if schema else "") + PAGES_SCHEMA
-    return pdfs.select(*carried, "key", "content").mapInArrow(_extract(decoder, carried), schema)
+    return pdfs.select(*carried, "key", "content").mapInArrow(_extract(carried), schema)
 
 
 def page_rows(extracted: DataFrame) -> DataFrame:

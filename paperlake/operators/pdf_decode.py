@@ -1,19 +1,10 @@
 """Per-object PDF text decoders: ``bytes -> list of page texts``.
 
-Two decoders are available:
-
-``"text-operators"`` (default)
-    Reads the page tree and each page's content streams and returns, per
-    page, the string operand of every text-showing operator (``Tj``,
-    ``TJ``, ``'`` and ``"``) decoded as Latin-1, each followed by a newline.
-    It does no font decoding and no layout analysis; it is exact for PDFs
-    whose text is drawn with single-byte encodings, such as those produced
-    by report writers, and raises ``PdfError`` for anything it cannot read.
-
-``"pdfminer"``
-    PDFMiner's layout analysis with default parameters, for arbitrary
-    real-world PDFs.  It is an optional dependency; the decoder must be
-    importable on every executor.
+``text_operator_pages`` reads the page tree and each page's content streams
+and returns, per page, the string operand of every text-showing operator
+(``Tj``, ``TJ``, ``'`` and ``"``) decoded as Latin-1, each followed by a
+newline.  It does no font decoding and no layout analysis, and raises
+``PdfError`` for anything it cannot read.
 """
 
 from __future__ import annotations
@@ -361,38 +352,3 @@ def text_operator_pages(data: bytes) -> list[str]:
         strings = shown_strings(doc.page_content(page))
         pages.append("".join(s.decode("latin-1") + "\n" for s in strings))
     return pages
-
-
-def pdfminer_pages(data: bytes) -> list[str]:
-    """Page texts by PDFMiner's default layout analysis (optional dependency)."""
-    import io
-
-    from pdfminer.layout import LAParams
-    from pdfminer.pdfpage import PDFPage
-    from pdfminer.converter import TextConverter
-    from pdfminer.pdfinterp import PDFPageInterpreter, PDFResourceManager
-
-    pages = []
-    rsrc = PDFResourceManager()
-    for page in PDFPage.get_pages(io.BytesIO(bytes(data))):
-        out = io.StringIO()
-        device = TextConverter(rsrc, out, laparams=LAParams())
-        PDFPageInterpreter(rsrc, device).process_page(page)
-        device.close()
-        pages.append(out.getvalue())
-    return pages
-
-
-DECODERS = {"text-operators": text_operator_pages, "pdfminer": pdfminer_pages}
-
-
-def best_decoder() -> str:
-    """PDFMiner's layout analysis when installed, else the text-operator decoder."""
-    return "pdfminer" if decoder_available("pdfminer") else "text-operators"
-
-
-def decoder_available(name: str) -> bool:
-    if name == "pdfminer":
-        import importlib.util
-        return importlib.util.find_spec("pdfminer") is not None
-    return name in DECODERS

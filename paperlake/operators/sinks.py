@@ -11,14 +11,13 @@ name.  Apply ``latest_by_key`` first so that every name is written once.
 from __future__ import annotations
 
 import hashlib
-import os
 import posixpath
 import uuid
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-
+from paperlake.files import filesystem
 
 def write_features(table: DataFrame, dest: str, columns: list[str] | None = None,
                    mode: str = "errorifexists") -> None:
@@ -27,15 +26,6 @@ def write_features(table: DataFrame, dest: str, columns: list[str] | None = None
     out.write.mode(mode).parquet(dest)
 
 
-def _filesystem(uri: str):
-    from pyarrow import fs
-    if "://" in uri:
-        return fs.FileSystem.from_uri(uri)
-    if uri.startswith("file:"):
-        return fs.LocalFileSystem(), os.path.abspath(uri[len("file:"):])
-    return fs.LocalFileSystem(), os.path.abspath(uri)
-
-
 def safe_name(name: str | None) -> bool:
     """Relative names without ``..`` segments stay inside a root."""
     if not name or name.startswith("/"):
@@ -43,31 +33,31 @@ def safe_name(name: str | None) -> bool:
     return ".." not in name.split("/")
 
 
-def _put(filesystem, base: str, name: str, data: bytes) -> None:
+def _put(store, base: str, name: str, data: bytes) -> None:
     final = posixpath.join(base, name)
     parent = posixpath.dirname(final)
-    filesystem.create_dir(parent, recursive=True)
-    tmp = posixpath.join(parent, f".{posixpath.basename(final)}.{uuid.uuid4().hex}.tmp")
+    store.create_dir(parent, recursive=True)
+    tmp = posixpath.join(parent, f".{uuid.uuid4().hex}.tmp")
     try:
-        with filesystem.open_output_stream(tmp) as out:
+        with store.open_output_stream(tmp) as out:
             out.write(data)
-        filesystem.move(tmp, final)
+        store.move(tmp, final)
     except BaseException:
         try:
-            filesystem.delete_file(tmp)
+            store.delete_file(tmp)
         except Exception:
             pass
         raise
 
 
-def _read(filesystem, path: str) -> bytes:
-    with filesystem.open_input_stream(path) as f:
+def _read(store, path: str) -> bytes:
+    with store.open_input_stream(path) as f:
         return f.read()
 
 
 def _object_writer(dest_root: str, carried: list[str]):
     def write(batches):
-        filesystem, base = _filesystem(dest_root)
+        store, base = filesystem(dest_root)
         for batch in batches:
             names = batch.column("name").to_pylist()
             contents = batch.column("content").to_pylist()
@@ -77,7 +67,7 @@ def _object_writer(dest_root: str, carried: list[str]):
                 if data is None or not safe_name(name):
                     written.append(False)
                     continue
-                _put(filesystem, base, name, data)
+                _put(store, base, name, data)
                 written.append(True)
             arrays = [batch.column(c) for c in carried]
             arrays += [pa.array(names, pa.string()), pa.array(written, pa.bool_()),
@@ -118,8 +108,8 @@ def write_text_files(texts: DataFrame, dest_root: str, key_col: str = "text_key"
 
 def _object_copier(dest_root: str, source_root: str | None):
     def copy(batches):
-        dst_fs, dst_base = _filesystem(dest_root)
-        src = _filesystem(source_root) if source_root else None
+        dst_fs, dst_base = filesystem(dest_root)
+        src = filesystem(source_root) if source_root else None
         for batch in batches:
             keys = batch.column("key").to_pylist()
             dest_keys = batch.column("dest_key").to_pylist()

@@ -29,7 +29,7 @@ def heavy_hitters(tokens: DataFrame, words_col: str = "words", share: float = 0.
     threshold = share - error
     k = int(math.ceil(1.0 / threshold))
     tracked = max(k, int(math.ceil(4.0 / error)))
-    summary = (tokens.select(F.explode(words_col).alias("term"))
+    summary = (tokens.select(F.explode_outer(words_col).alias("term")).where("term is not null")
                .agg(F.expr(f"approx_top_k(term, {k}, {tracked})").alias("top"),
                     F.count(F.lit(1)).alias("total")))
     return (summary.select(F.inline("top"), "total")

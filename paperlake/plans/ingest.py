@@ -18,7 +18,6 @@ from paperlake.operators.archive import (archive_inventory, latest_by_key, regul
                                          unsafe_member_name, untar)
 from paperlake.operators.pdf import (document_text, extract_pages, join_pages, page_rows,
                                      page_stats, pdf_objects)
-from paperlake.operators.pdf_decode import best_decoder
 from paperlake.operators.sinks import export_text_csv, write_objects, write_text_files
 from paperlake.plans.config import SOURCE_PREFIX, setting
 from paperlake.session import bound_arrow_batches, scratch_path
@@ -148,7 +147,7 @@ def untar_archives(spark: SparkSession, data_dir: str) -> DataFrame:
         .write.parquet(dest + "/_errors")
     winners = winning_members(table, safe_only=True)
     status = materialize(spark, write_objects(winners, dest), "unpacked-status")
-    return status.select(*MEMBER_FIELDS)
+    return status.select("name", "archive", "member_index", "size", "md5")
 
 
 def write_objects_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -183,19 +182,6 @@ def pdf_page_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     return page_stats(extract_pages(inbox_pdfs(spark, data_dir)))
 
 
-def real_pdf_text(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Raw (uncleaned) text of every inbox PDF with the best decoder installed.
-
-    Layout analysis (PDFMiner) is used when it is importable; otherwise the
-    text-showing-operator decoder.  ``decoder`` names the one used.
-    """
-    decoder = best_decoder()
-    ext = extract_pages(inbox_pdfs(spark, data_dir), decoder=decoder)
-    return ext.select("key", F.when(F.col("error").isNull(), join_pages("pages")).alias("text"),
-                      F.col("error").isNotNull().alias("failed"), "error",
-                      F.lit(decoder).alias("decoder"))
-
-
 def convert_pdfs(spark: SparkSession, pdfs: DataFrame, name: str) -> DataFrame:
     """Extract and clean ``(key, content)`` PDFs, store the texts, return the status.
 

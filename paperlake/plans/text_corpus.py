@@ -85,7 +85,7 @@ def cleanup_report(spark: SparkSession, data_dir: str) -> DataFrame:
 def tokenize_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per token: ``(filename, pos, token)``."""
     toks = corpus_tokens(spark, data_dir)
-    return toks.select("filename", F.posexplode("words").alias("pos", "token")) \
+    return toks.select("filename", F.posexplode_outer("words").alias("pos", "token")).where("pos is not null") \
         .select("filename", F.col("pos").cast("int"), "token")
 
 
@@ -367,7 +367,7 @@ def month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 def distinct_terms_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate (1% relative standard error) of distinct terms."""
     toks = corpus_tokens(spark, data_dir)
-    return (toks.select(F.explode("words").alias("term"))
+    return (toks.select(F.explode_outer("words").alias("term")).where("term is not null")
             .agg(F.approx_count_distinct("term", 0.01).cast("double").alias("estimate")))
 
 

@@ -37,7 +37,7 @@ def _first_delivery(key, frames, state):
 
 
 def stream_event_keys(spark: SparkSession, source: str, pattern: str, dest: str, checkpoint: str,
-                      max_files_per_trigger: int | None = 1) -> None:
+                      max_files_per_trigger: int | None = None) -> None:
     """Records of every message exactly once, surviving restarts."""
     stream = file_stream(spark, source, pattern, table_schema(spark, source, pattern),
                          max_files_per_trigger)

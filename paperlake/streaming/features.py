@@ -43,7 +43,7 @@ def idf_from_frequencies(table: DataFrame) -> DataFrame:
 
 
 def stream_doc_freq(spark: SparkSession, source: str, pattern: str, root: str, dest: str,
-                    checkpoint: str, max_files_per_trigger: int | None = 1,
+                    checkpoint: str, max_files_per_trigger: int | None = None,
                     num_features: int = feat.NUM_FEATURES) -> None:
     """Keep the corpus frequency table current while text files arrive.
 
@@ -65,7 +65,7 @@ def stream_doc_freq(spark: SparkSession, source: str, pattern: str, root: str, d
 
 def stream_text_features(spark: SparkSession, model: DataFrame, source: str, pattern: str,
                          root: str, months_from: int, dest: str, checkpoint: str,
-                         max_files_per_trigger: int | None = 1,
+                         max_files_per_trigger: int | None = None,
                          num_features: int = feat.NUM_FEATURES) -> None:
     """Weight arriving documents with a fixed, previously fitted frequency table.
 

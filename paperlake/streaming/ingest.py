@@ -32,7 +32,7 @@ def _members_of(spark: SparkSession, batch: DataFrame, dest: str, batch_id: int)
 
 
 def stream_untar(spark: SparkSession, source: str, pattern: str, dest: str, checkpoint: str,
-                 max_files_per_trigger: int | None = 1) -> None:
+                 max_files_per_trigger: int | None = None) -> None:
     """Unpack archives as they land; store safe regular members and their rows."""
     stream = file_stream(spark, source, pattern, table_schema(spark, source, pattern),
                          max_files_per_trigger)
@@ -61,7 +61,7 @@ def _convert(spark: SparkSession, pdfs: DataFrame, dest: str, batch_id: int, car
 
 
 def stream_pdf_text(spark: SparkSession, source: str, pattern: str, dest: str, checkpoint: str,
-                    max_files_per_trigger: int | None = 1) -> None:
+                    max_files_per_trigger: int | None = None) -> None:
     """Convert arriving PDFs (keys ending ``.pdf``, any case) to cleaned text."""
     stream = file_stream(spark, source, pattern, table_schema(spark, source, pattern),
                          max_files_per_trigger)
@@ -75,7 +75,7 @@ def stream_pdf_text(spark: SparkSession, source: str, pattern: str, dest: str, c
 
 def stream_ingest(spark: SparkSession, archive_source: str, archive_pattern: str,
                   pdf_source: str, pdf_pattern: str, dest: str, checkpoint: str,
-                  max_files_per_trigger: int | None = 1) -> None:
+                  max_files_per_trigger: int | None = None) -> None:
     """One query over both buckets: unpacked archive PDFs and loose PDFs to text.
 
     Archive rows and PDF rows arrive in one micro-batch stream; each batch

@@ -75,3 +75,24 @@ def test_write_text_files_utf8(spark, workdir):
     assert status == {"a/x.txt": True, "../c.txt": False}
     with open(os.path.join(workdir, "a/x.txt"), "rb") as f:
         assert f.read() == "ünïcode\ftext\n".encode("utf-8")
+
+
+def test_text_after_the_json_makes_a_body_invalid(spark):
+    from paperlake.functions.events import validation_reason
+
+    bodies = [('{"Records": []}',), ('{"Records": []} junk',), ('{"Records": []}, 1',), ("",), (None,)]
+    rows = spark.createDataFrame(bodies, "body string").select(validation_reason("body").alias("reason")).collect()
+    assert [r.reason for r in rows] == [None] + ["invalid_json"] * 4
+
+
+def test_spark_names_of_s3_schemes():
+    from paperlake.files import arrow_uri
+
+    assert [arrow_uri(f"{s}://b/k") for s in ("s3a", "s3n", "s3", "hdfs")] == ["s3://b/k"] * 3 + ["hdfs://b/k"]
+
+
+def test_names_of_250_bytes_are_written(spark, workdir):
+    from paperlake.operators.sinks import write_objects
+
+    rows = spark.createDataFrame([("n" * 250, bytearray(b"x"))], "name string, content binary")
+    assert [r.written for r in write_objects(rows, workdir).collect()] == [True]

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql import functions as F
 
 from paperlake.operators.archive import regular_members, unsafe_member_name, untar
@@ -96,3 +97,13 @@ def test_stream_ingest_restart(spark, sf001, workdir):
     whole = sin.read_rows(spark, once).select("source", "member_index", "key", "text", "failed")
     assert_same_rows(spark_rows(rows), spark_rows(whole))
     assert rows.where(F.col("source").isNotNull()).count() > 0
+
+
+@pytest.mark.parametrize("job, table", [("stream_event_keys", "object_events"), ("stream_untar", "archives"),
+                                        ("stream_doc_freq", "text_files"), ("stream_pdf_text", "loose_pdfs")])
+def test_a_folder_of_part_files_streams_like_one_file(spark, sf0001, workdir, job, table):
+    from paperlake.plans import streams
+
+    spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{workdir}/{table}.parquet")
+    run = getattr(streams, job)
+    assert spark_rows(run(spark, workdir)) == spark_rows(run(spark, sf0001))
