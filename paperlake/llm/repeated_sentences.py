@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from paperlake.llm.store import written
+
 SPAN = 3
 
 
@@ -32,6 +34,8 @@ def without_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col
     spans = hashes.select("id", F.posexplode_outer(runs).alias("at", "key")).where("at is not null")
     first = (spans.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
+    # Written first, so that Spark can split the places of a run that very many documents hold.
+    first = written(first, "repeated_runs")
     again = (spans.join(first, "key").where(F.struct("id", "at") > F.col("first"))
              .groupBy("id").agg(F.array_sort(F.collect_set("at")).alias("again")))
     rows = own.dropDuplicates(["id", "text"]).join(again, "id", "left").select(
