@@ -76,7 +76,9 @@ def read_members(data: bytes) -> tuple[bytes, list[tarfile.TarInfo]]:
     except (tarfile.TarError, EOFError, OSError) as exc:
         raise ArchiveError(f"not a readable tar stream: {exc}") from exc
     for m in members:
-        if m.isreg() and m.offset_data + m.size > len(raw):
+        # A sparse file stores its filled parts only.
+        stored = sum(size for _, size in m.sparse) if m.issparse() else m.size
+        if m.isreg() and m.offset_data + stored > len(raw):
             raise ArchiveError(f"archive ends inside the data of {m.name!r}")
     tail = raw[end:end + tarfile.BLOCKSIZE]
     if tail.strip(b"\0"):
@@ -87,10 +89,26 @@ def read_members(data: bytes) -> tuple[bytes, list[tarfile.TarInfo]]:
 def member_bytes(raw: bytes, member: tarfile.TarInfo) -> bytes:
     if member.issparse():
         with tarfile.open(fileobj=io.BytesIO(raw), mode="r:") as tar:
-            return tar.extractfile(member.name).read()
+            return tar.extractfile(member).read()
     return raw[member.offset_data:member.offset_data + member.size]
 
 
+def _member_rows(key: str, data: bytes | None, with_content: bool):
+    """The rows of one archive, one at a time."""
+    try:
+        if data is None:
+            raise ArchiveError("no content")
+        raw, members = read_members(data)
+    except ArchiveError as exc:
+        yield [key, None, None, None, None, None, str(exc) or "unreadable archive"] + [None] * with_content
+        return
+    for index, m in enumerate(members):
+        kind = member_kind(m)
+        body = member_bytes(raw, m) if kind == "file" else None
+        yield [key, index, m.name.rstrip("/"), kind, len(body) if body is not None else 0,
+               hashlib.md5(body).hexdigest() if body is not None else None, None] + [body] * with_content
+
+
 def _untar(with_content: bool):
     names = [n for n, _ in MEMBER_COLUMNS] + (["content"] if with_content else [])
     types = [t for _, t in MEMBER_COLUMNS] + ([pa.binary()] if with_content else [])
@@ -105,23 +123,7 @@ def _untar(with_content: bool):
             keys = batch.column("key").to_pylist()
             contents = batch.column("content")
             for i, key in enumerate(keys):
-                data = contents[i].as_py()
-                rows = []
-                try:
-                    if data is None:
-                        raise ArchiveError("no content")
-                    raw, members = read_members(data)
-                    for index, m in enumerate(members):
-                        kind = member_kind(m)
-                        body = member_bytes(raw, m) if kind == "file" else None
-                        rows.append([key, index, m.name.rstrip("/"), kind,
-                                     len(body) if body is not None else 0,
-                                     hashlib.md5(body).hexdigest() if body is not None else None,
-                                     None] + ([body] if with_content else []))
-                except ArchiveError as exc:
-                    rows = [[key, None, None, None, None, None, str(exc) or "unreadable archive"]
-                            + ([None] if with_content else [])]
-                for row in rows:
+                for row in _member_rows(key, contents[i].as_py(), with_content):
                     for c, v in zip(cols, row):
                         c.append(v)
                     if with_content and row[-1] is not None:

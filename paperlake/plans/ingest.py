@@ -121,17 +121,18 @@ def winning_members(table: DataFrame, safe_only: bool) -> DataFrame:
 
     Winners are chosen on metadata alone; the member bytes are then kept by
     removing the losing copies with an anti-join.  Repeated names are rare,
-    so the losers form a small table that adaptive execution broadcasts, and
-    member bytes are never shuffled; a large loser set falls back to a
-    shuffle join.
+    and the losers are written first, so Spark sees how small they are and
+    broadcasts them; member bytes are shuffled only if the losers are many.
     """
     files = regular_members(table)
     if safe_only:
         files = files.where(~unsafe_member_name("name"))
     meta = files.select("name", "archive", "member_index")
     winners = latest_by_key(meta, "name", payload=["archive", "member_index"])
-    losers = meta.join(winners.select("archive", "member_index"), ["archive", "member_index"], "left_anti")
-    return (files.join(losers.select("archive", "member_index"), ["archive", "member_index"], "left_anti")
+    losers = meta.select("archive", "member_index").join(
+        winners.select("archive", "member_index"), ["archive", "member_index"], "left_anti")
+    losers = materialize(table.sparkSession, losers, "older-copies")
+    return (files.join(losers, ["archive", "member_index"], "left_anti")
             .select("name", "archive", "member_index", "size", "md5", "content"))
 
 
@@ -235,10 +236,12 @@ def archives_to_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole product: archives and inbox PDFs to hashed TF-IDF features.
 
     Members are unpacked once, the latest copy of each name wins, PDFs are
-    extracted and cleaned, failures are recorded, and the feature table is
-    written.  Returns ``(doc_key, idx, count, weight)``.
+    extracted and cleaned, failures are recorded (unreadable archives in an
+    error table of their own), and the feature table is written.  Returns
+    ``(doc_key, idx, count, weight)``.
     """
     table = member_table(spark, data_dir)
+    materialize(spark, table.where(F.col("error").isNotNull()).select("archive", "error"), "product-archive-errors")
     packed = archive_pdfs(table).select("key", "content")
     pdfs = packed.unionByName(inbox_pdfs(spark, data_dir))
     status = convert_pdfs(spark, pdfs, "product-texts")

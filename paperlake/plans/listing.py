@@ -16,7 +16,7 @@ from paperlake.operators.sinks import copy_objects
 from paperlake.plans.config import SOURCE_PREFIX, setting
 from paperlake.plans.ingest import archives, materialize
 from paperlake.session import scratch_path
-from paperlake.sources.tables import read_table
+from paperlake.sources.tables import read_table, spread
 
 SHARD_VALUES = ("1", "2")
 
@@ -54,15 +54,16 @@ def shard_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copy one shard of the source bucket without its ``pdf/`` prefix.
 
     Repeated listing lines are copied once; keys missing from the bucket are
-    reported, never fatal.  The selected keys (metadata) are joined to the
-    objects so that the key list, not the object bytes, is what Spark may
-    broadcast or shuffle; the status table is materialized once, so the copy
-    runs once per job.
+    reported, never fatal.  The selected keys are written first: Spark then
+    knows how small they are and broadcasts them instead of shuffling object
+    bytes.  The status table is materialized once, so the copy runs once per
+    job.
     """
     selected = (listing_keys(spark, data_dir)
                 .where(F.col("key").isNotNull() & in_shard("key", SHARD_VALUES))
                 .select(F.col("key").alias("source_key")).distinct()
                 .withColumn("dest_key", strip_prefix("source_key", setting(spark, SOURCE_PREFIX))))
+    selected = materialize(spark, selected, "shard-keys")
     objects = archives(spark, data_dir).select(F.col("key").alias("source_key"), "content")
     present = objects.join(selected, "source_key")
     copied = copy_objects(present.select(F.col("source_key").alias("key"), "dest_key", "content"),
@@ -77,8 +78,8 @@ def shard_copy(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def copy_objects_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Mirror every archive under ``mirror/``; one status row per object."""
-    manifest = archives(spark, data_dir).select(
-        "key", F.concat(F.lit("mirror/"), F.col("key")).alias("dest_key"), "content")
+    manifest = spread(archives(spark, data_dir).select(
+        "key", F.concat(F.lit("mirror/"), F.col("key")).alias("dest_key"), "content"))
     status = copy_objects(manifest, scratch_path(spark, "mirror"))
     return materialize(spark, status, "mirror-status")
 

@@ -54,7 +54,7 @@ def stream_event_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each notification record once, despite redelivery."""
     dest = scratch_path(spark, "stream-event-keys")
     sev.stream_event_keys(spark, _landed(data_dir, "object_events"), PARTS, dest, dest + "/_checkpoint")
-    return sin.read_rows(spark, dest)
+    return sev.read_event_keys(spark, dest)
 
 
 def stream_doc_freq(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,16 +14,17 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
-def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
-    """Round-robin a scan that arrives in too few partitions.
+# Partitions to deal input rows into before CPU-heavy steps; unset, the scan's own splits stay.
+INPUT_PARTITIONS = "paperlake.input.partitions"
 
-    A single large row group is read by one task; spreading it lets the
-    CPU-heavy steps that follow (tokenizing, hashing, extraction) use every
-    core.  Scans that already have enough partitions -- the normal case for
-    a large table of many files -- are returned untouched, with no shuffle.
+
+def spread(df: DataFrame) -> DataFrame:
+    """Deal the rows of a scan into as many partitions as ``paperlake.input.partitions`` says.
+
+    A single large row group is read by one task.  For a table of few row
+    groups, set this to the number of cores, so that tokenizing, extraction
+    and copying use them all.  Without the setting nothing is shuffled, which
+    is right for large tables of many files.
     """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= want:
-        return df
-    return df.repartition(want)
+    partitions = df.sparkSession.conf.get(INPUT_PARTITIONS, None)
+    return df.repartition(int(partitions)) if partitions else df

@@ -1,62 +1,45 @@
 """The notification queue as a stream of object records, each record once.
 
-Messages are parsed in Spark; de-duplication keeps one flag of state per
-message id in the checkpointed state store (``applyInPandasWithState``):
-the first micro-batch that sees a message emits the records of its
-earliest delivery, later deliveries emit nothing.  Unparseable messages go
-to a quarantine folder.
+The stream keeps no state: every micro-batch stores the earliest delivery of
+each of its messages, and :func:`read_event_keys` picks the earliest one over
+all batches.  A redelivery that is processed before the first delivery
+therefore changes nothing.  Unparseable messages go to a quarantine folder.
 """
 
 from __future__ import annotations
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from paperlake.functions.events import event_records, validation_reason
+from paperlake.streaming.ingest import read_rows
 from paperlake.streaming.runner import batch_path, file_stream, run_until_caught_up, table_schema
 
-RECORD_SCHEMA = ("message_id string, record_pos int, bucket string, key string, "
-                 "event_name string, event_time timestamp, first_received timestamp")
 
-
-def _first_delivery(key, frames, state):
-    if state.exists:
-        return
-    pdf = pd.concat(list(frames), ignore_index=True)
-    first = pdf["received"].min()
-    out = (pdf[pdf["received"] == first]
-           .drop_duplicates(subset=["record_pos"])
-           .sort_values("record_pos"))
-    state.update((True,))
-    yield pd.DataFrame({
-        "message_id": out["message_id"], "record_pos": out["record_pos"], "bucket": out["bucket"],
-        "key": out["key"], "event_name": out["event_name"], "event_time": out["event_time"],
-        "first_received": out["received"]})
+def first_deliveries(messages: DataFrame) -> DataFrame:
+    """``(message_id, received, body)`` of each message's earliest delivery."""
+    return (messages.groupBy("message_id").agg(F.min(F.struct("received", "body")).alias("first"))
+            .select("message_id", "first.received", "first.body"))
 
 
 def stream_event_keys(spark: SparkSession, source: str, pattern: str, dest: str, checkpoint: str,
                       max_files_per_trigger: int | None = None) -> None:
-    """Records of every message exactly once, surviving restarts."""
+    """Store the usable messages that arrived, and set the others aside."""
     stream = file_stream(spark, source, pattern, table_schema(spark, source, pattern),
                          max_files_per_trigger)
-    tagged = stream.select("message_id", "received", "body", validation_reason("body").alias("reason"))
-    records = event_records(tagged.where(F.col("reason").isNull() | (F.col("reason") == "bad_record")))
-    deduped = records.groupBy("message_id").applyInPandasWithState(
-        _first_delivery, RECORD_SCHEMA, "seen boolean", "append", GroupStateTimeout.NoTimeout)
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(f"{dest}/rows", batch_id))
-
-    run_until_caught_up(deduped, checkpoint, process)
+        tagged = batch.select("message_id", "received", "body", validation_reason("body").alias("reason"))
+        unusable = F.coalesce(F.col("reason").isin("invalid_json", "no_records"), F.lit(False))
+        first_deliveries(tagged.where(~unusable)).write.mode("overwrite").parquet(batch_path(f"{dest}/rows", batch_id))
+        (tagged.where(unusable).select("message_id", "received", "reason")
+         .write.mode("overwrite").parquet(batch_path(f"{dest}/quarantine", batch_id)))
 
-    quarantine = file_stream(spark, source, pattern, table_schema(spark, source, pattern),
-                             max_files_per_trigger)
-    bad = (quarantine.select("message_id", "received", validation_reason("body").alias("reason"))
-           .where(F.col("reason").isin("invalid_json", "no_records")))
+    run_until_caught_up(stream, checkpoint, process)
 
-    def park(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(batch_path(f"{dest}/quarantine", batch_id))
 
-    run_until_caught_up(bad, checkpoint + "-quarantine", park)
+def read_event_keys(spark: SparkSession, dest: str) -> DataFrame:
+    """Records of every message once, with the time of its earliest delivery."""
+    return event_records(first_deliveries(read_rows(spark, dest))).select(
+        "message_id", "record_pos", "bucket", "key", "event_name", "event_time",
+        F.col("received").alias("first_received"))

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 import hashlib
 import os
+import tarfile
 
-
-from paperlake.operators.archive import archive_inventory, latest_by_key, regular_members, untar
+from paperlake.operators.archive import _member_rows, archive_inventory, latest_by_key, regular_members, untar
 from paperlake.operators.pdf import document_text, extract_pages, page_rows, page_stats
 from paperlake.operators.pdf_decode import PdfError, text_operator_pages
 from paperlake.operators.sinks import write_objects
@@ -109,3 +109,26 @@ def test_pdf_operators(spark):
     assert texts["bad.pdf"].failed and texts["bad.pdf"].text is None
     stats = {r.key: (r.pages, r.empty_pages, r.chars) for r in page_stats(ext).collect()}
     assert stats == {"a.pdf": (2, 0, len("efficient \"it's\"\nb\n") + 2), "img.PDF": (2, 2, 0)}
+
+
+def test_sparse_members_read_whole(spark):
+    # An old-style GNU sparse file of 1 MiB that stores four bytes at its end.
+    size = 1 << 20
+    info = tarfile.TarInfo("disk.img")
+    info.type, info.size = tarfile.GNUTYPE_SPARSE, 4
+    header = bytearray(info.tobuf(tarfile.GNU_FORMAT))
+    header[386:398], header[398:410] = b"%011o\0" % (size - 4), b"%011o\0" % 4
+    header[483:495] = b"%011o\0" % size
+    header[148:156] = b" " * 8
+    header[148:156] = b"%06o\0 " % sum(header)
+    other = tar_bytes([("disk.img", "file", b"again")])
+    df = archives_df(spark, [("s.tar", bytes(header) + b"tail".ljust(512, b"\0") + other)])
+    rows = sorted(untar(df, with_content=True).collect(), key=lambda r: r.member_index or 0)
+    assert [(r.error, r.size) for r in rows] == [(None, size), (None, 5)]
+    assert bytes(rows[0].content) == bytes(size - 4) + b"tail"
+
+
+def test_members_leave_one_at_a_time():
+    rows = _member_rows("a.tar", tar_bytes([("x", "file", b"1"), ("y", "file", b"2")]), True)
+    assert next(rows)[2] == "x"
+    assert next(rows)[-1] == b"2"

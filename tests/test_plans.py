@@ -7,6 +7,8 @@ import io
 
 from paperlake.operators import features as feat
 from paperlake.plans import ingest, text_corpus
+from paperlake.session import checkpoint_root
+from tests.helpers import assert_same_rows, spark_rows
 
 
 def formatted(df) -> str:
@@ -42,3 +44,17 @@ def test_bucket_table_is_broadcast(spark):
     model = spark.createDataFrame([(1, 1)], "idx int, doc_freq long")
     plan = formatted(feat.apply_idf(counts, model, 1))
     assert "BroadcastHashJoin" in plan
+
+
+def test_object_bytes_stay_out_of_shuffles(spark, sf001):
+    """With few older copies, the join that removes them broadcasts and moves no content."""
+    table = ingest.member_table(spark, sf001)
+    plan = formatted(ingest.winning_members(table, safe_only=True))
+    assert "BroadcastHashJoin" in plan and "hashpartitioning" not in plan
+
+
+def test_unreadable_archives_are_recorded_with_the_features(spark, sf001):
+    ingest.archives_to_features(spark, sf001).count()
+    written = spark.read.parquet(f"{checkpoint_root(spark)}/paperlake/product-archive-errors-*")
+    expected = ingest.member_table(spark, sf001).where("error is not null").select("archive", "error")
+    assert_same_rows(spark_rows(written.distinct()), spark_rows(expected))

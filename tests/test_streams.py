@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 
 import pyarrow.parquet as pq
@@ -69,7 +70,7 @@ def test_stream_event_keys_once(spark, sf001, workdir):
     for upto in (1, 2):
         land(src, landing, "object_events", parts, upto)
         sev.stream_event_keys(spark, landing, "object_events-*.parquet", dest, ckpt)
-    rows = sin.read_rows(spark, dest)
+    rows = sev.read_event_keys(spark, dest)
     batch = (ev_jobs.event_keys(spark, sf001)
              .groupBy("message_id", "record_pos")
              .agg(F.min_by(F.struct("bucket", "key", "event_name", "event_time"), "received").alias("r"),
@@ -107,3 +108,16 @@ def test_a_folder_of_part_files_streams_like_one_file(spark, sf0001, workdir, jo
     spark.read.parquet(f"{sf0001}/{table}.parquet").repartition(3).write.parquet(f"{workdir}/{table}.parquet")
     run = getattr(streams, job)
     assert spark_rows(run(spark, workdir)) == spark_rows(run(spark, sf0001))
+
+
+def test_redelivery_processed_first_keeps_the_earliest_receipt(spark, workdir):
+    # The notification is made up for the test.
+    body = '{"Records":[{"eventName":"ObjectCreated:Put","s3":{"bucket":{"name":"b"},"object":{"key":"k.pdf"}}}]}'
+    landing, dest, ckpt = f"{workdir}/land", f"{workdir}/out", f"{workdir}/ckpt"
+    for day in (9, 2, 5):
+        spark.createDataFrame([("m", dt.datetime(2020, 1, day), body)],
+                              "message_id string, received timestamp, body string") \
+            .coalesce(1).write.mode("append").parquet(landing)
+        sev.stream_event_keys(spark, landing, "*.parquet", dest, ckpt)
+    rows = sev.read_event_keys(spark, dest).collect()
+    assert [(r.key, r.first_received) for r in rows] == [("k.pdf", dt.datetime(2020, 1, 2))]
