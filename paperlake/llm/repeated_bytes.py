@@ -18,8 +18,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from paperlake.llm.store import written
 from paperlake.llm.words import mix, text_bytes
@@ -27,7 +29,9 @@ from paperlake.llm.words import mix, text_bytes
 LENGTH = 50
 _KEY_BYTES = 16
 _SLICE = 1 << 20
-_BLOCK = 1 << 21
+# Bytes searched at once, small enough for a core's cache, and bytes combined in a task.
+_BLOCK = 1 << 17
+_HELD = 1 << 24
 
 
 def smallest_hashes(data: np.ndarray, length: int) -> np.ndarray:
@@ -59,59 +63,88 @@ def _keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
         for start in range(0, batch.num_rows, 500):
             part = batch.slice(start, 500)
             data, offsets = text_bytes(part.column(1))
-            keys = [np.unique(smallest_hashes(data[a:b], length)) for a, b in zip(offsets, offsets[1:])]
+            smallest = (smallest_hashes(data[a:b], length) for a, b in zip(offsets, offsets[1:]))
+            keys = [np.unique(x[_runs(x)[0]]) for x in smallest]
             rows = np.repeat(np.arange(len(keys)), [len(k) for k in keys])
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array(rows)), pa.array(np.concatenate(keys).view(np.int64))], names=["id", "key"])
 
 
 def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
-    """The segments of each text whose key other documents have too."""
+    """The segments of each text whose key other documents have too.
+
+    Places come without bytes.  The bytes of equal segments are combined in the
+    task and come once, without a place, under the smallest id seen.
+    """
+
+    def rows(*columns: list) -> pa.RecordBatch:
+        return pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(columns, [pa.int64()] * 4 + [pa.binary()])],
+            names=["id", "key", "digest", "at", "part"])
+
+    def combined() -> pa.RecordBatch:
+        keys, digests = zip(*held)
+        ids, parts = zip(*held.values())
+        return rows(ids, keys, digests, [None] * len(ids), parts)
+
+    held: dict[tuple[int, int], tuple[int, bytes]] = {}
+    size = 0
     for batch in batches:
-        for start in range(0, batch.num_rows, 200):
-            part = batch.slice(start, 200)
-            rows, keys, places, parts = [], [], [], []
-            for i, (text, shared) in enumerate(zip(part.column(1), part.column(2))):
-                data = np.frombuffer((text.as_py() or "").encode(), np.uint8)
-                smallest = smallest_hashes(data, length)
-                begins, ends = _runs(smallest)
-                on = np.isin(smallest[begins].view(np.int64), shared.values.to_numpy())
-                for a, b in zip(begins[on].tolist(), ends[on].tolist()):
-                    rows.append(i)
-                    keys.append(smallest[a])
-                    places.append(a)
-                    parts.append(data[a:b + length - 1].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0).take(pa.array(rows, pa.int64())), pa.array(np.array(keys, np.uint64).view(np.int64)),
-                 pa.array(places, pa.int64()), pa.array(parts, pa.binary())], names=["id", "key", "at", "part"])
+        for doc, text, shared in zip(*batch.columns):
+            doc, text = doc.as_py(), (text.as_py() or "").encode()
+            smallest = smallest_hashes(np.frombuffer(text, np.uint8), length).view(np.int64)
+            begins, ends = _runs(smallest)
+            on = np.isin(smallest[begins], shared.values.to_numpy())
+            keys, places, digests = smallest[begins[on]].tolist(), begins[on].tolist(), []
+            for key, a, b in zip(keys, places, ends[on].tolist()):
+                part = text[a:b + length - 1]
+                digest = xxh3_64_intdigest(part) - (1 << 63)
+                digests.append(digest)
+                seen = held.get((key, digest))
+                if seen is None:
+                    size += len(part)
+                if seen is None or doc < seen[0]:
+                    held[key, digest] = doc, part
+            yield rows([doc] * len(keys), keys, digests, places, [None] * len(keys))
+            if size > _HELD:
+                yield combined()
+                held, size = {}, 0
+    if held:
+        yield combined()
 
 
-def _sorted_suffixes(symbols: np.ndarray) -> np.ndarray:
-    """Suffixes in the order of their first 64 symbols, by doubling the sorted length."""
-    n = len(symbols)
-    rank = symbols.astype(np.int64)
-    for width in (1, 2, 4, 8, 16, 32):
+def _sorted_suffixes(symbols: np.ndarray, length: int) -> np.ndarray:
+    """Suffixes in the order of at least their first ``length`` symbols, by doubling the sorted length."""
+    n, width = len(symbols), 7
+    padded = np.concatenate([symbols, np.zeros(width, symbols.dtype)]).astype(np.int64)
+    rank = np.zeros(n, np.int64)
+    for k in range(width):
+        rank = rank << 9 | padded[k:k + n]
+    while True:
+        order = np.argsort(rank)
+        if width >= length:
+            return order
+        ranked = rank[order]
+        dense = np.empty(n, np.int64)
+        dense[order] = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]]))
         after = np.zeros(n, np.int64)
-        after[:-width] = rank[width:] + 1
-        pairs = rank * (int(rank.max()) + 2) + after
-        order = np.argsort(pairs)
-        ranked = pairs[order]
-        rank = np.empty(n, np.int64)
-        rank[order] = np.cumsum(np.concatenate([[0], ranked[1:] != ranked[:-1]]))
-        if rank[order[-1]] == n - 1:
-            break
-    return order
-
-
-def first_owners(parts: list[bytes], owners: np.ndarray, length: int) -> list[np.ndarray]:
-    """For each string of ``length`` bytes in each part, the least owner of an equal string."""
+        after[:-width] = dense[width:] + 1
+        rank = dense * (n + 1) + after
+        width *= 2
+
+
+def first_owners(parts: list[bytes], owners: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """For each string of ``length`` bytes in each part, the least owner of an equal string.
+
+    All parts' strings follow each other; the second array counts those of each part.
+    """
     sizes = np.array([len(p) for p in parts])
     begins = np.concatenate([[0], np.cumsum(sizes + 1)[:-1]])
     symbols = np.zeros(int((sizes + 1).sum()), np.uint16)
     inside = np.ones(len(symbols), bool)
     inside[begins + sizes] = False
     symbols[inside] = np.frombuffer(b"".join(parts), np.uint8).astype(np.uint16) + 1
-    order = _sorted_suffixes(symbols)
+    order = _sorted_suffixes(symbols, length)
     transform = symbols[order - 1]
     # Row j begins with one symbol, and goes on like row next[j]: the backward step of all rows at once.
     following = np.argsort(transform, kind="stable")
@@ -119,56 +152,69 @@ def first_owners(parts: list[bytes], owners: np.ndarray, length: int) -> list[np
     new = np.concatenate([[True], first[1:] != first[:-1]])
     border = new
     for _ in range(length - 1):
-        interval = np.cumsum(border)[following]
-        border = new | np.concatenate([[True], interval[1:] != interval[:-1]])
+        interval = np.cumsum(border, dtype=np.int32)[following]
+        border = new.copy()
+        border[1:] |= interval[1:] != interval[:-1]
     edges = np.flatnonzero(border)
     owner = np.repeat(owners, sizes + 1)[order]
     least = np.empty(len(order), owners.dtype)
     least[order] = np.repeat(np.minimum.reduceat(owner, edges), np.diff(edges, append=len(order)))
-    return [least[b:b + s - length + 1] for b, s in zip(begins.tolist(), sizes.tolist())]
+    counts = sizes - length + 1
+    return least[np.repeat(begins - np.cumsum(counts) + counts, counts) + np.arange(counts.sum())], counts
 
 
 def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """Owners of the strings in each segment; a block holds whole keys, in order."""
 
-    def searched(rows: list[tuple]) -> pa.RecordBatch:
-        found = first_owners([r[2] for r in rows], np.array([r[3] for r in rows]), length)
-        out = []
-        for (key, digest, _, _), owner in zip(rows, found):
-            begins, ends = _runs(owner)
-            out.append({"key": key, "digest": digest, "runs": [
-                {"begin": a, "end": b, "owner": o} for a, b, o in
-                zip(begins.tolist(), ends.tolist(), owner[begins].tolist())]})
-        return pa.RecordBatch.from_pylist(out, schema=pa.schema([
-            ("key", pa.int64()), ("digest", pa.int64()),
-            ("runs", pa.list_(pa.struct([("begin", pa.int64()), ("end", pa.int64()), ("owner", pa.int64())])))]))
-
-    held, size = [], 0
+    def searched() -> pa.RecordBatch:
+        owner, counts = first_owners([p for p, _ in held.values()], np.array([o for _, o in held.values()]), length)
+        ends = np.cumsum(counts)
+        begins = ends - counts
+        new = np.concatenate([[True], owner[1:] != owner[:-1]])
+        new[begins] = True
+        edges = np.flatnonzero(new)
+        offsets = np.searchsorted(edges, np.append(begins, len(owner)))
+        base = np.repeat(begins, np.diff(offsets))
+        runs = pa.StructArray.from_arrays(
+            [pa.array(edges - base), pa.array(np.append(edges[1:], len(owner)) - base), pa.array(owner[edges])],
+            names=["begin", "end", "owner"])
+        keys, digests = zip(*held)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(keys, pa.int64()), pa.array(digests, pa.int64()),
+             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs)], names=["key", "digest", "runs"])
+
+    held: dict[tuple[int, int], tuple[bytes, int]] = {}
+    size, last = 0, None
     for batch in batches:
-        for row in zip(*(c.to_pylist() for c in batch.columns)):
-            if size > _BLOCK and row[0] != held[-1][0]:
-                yield searched(held)
-                held, size = [], 0
-            held.append(row)
-            size += len(row[2])
+        for key, digest, part, owner in zip(*(c.to_pylist() for c in batch.columns)):
+            if size > _BLOCK and key != last:
+                yield searched()
+                held, size = {}, 0
+            last, seen = key, held.get((key, digest))
+            if seen is None:
+                size += len(part)
+            if seen is None or owner < seen[1]:
+                held[key, digest] = part, owner
     if held:
-        yield searched(held)
+        yield searched()
 
 
 def _cut(batches: Iterator[pa.RecordBatch], length: int, as_text: bool) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         out = []
-        for doc, text, spans in zip(*(c.to_pylist() for c in batch.columns)):
-            data = (text or "").encode()
-            merged: list[list[int]] = []
-            for a, b in sorted((s["a"], s["b"] + length - 1) for s in spans or []):
-                if merged and a <= merged[-1][1]:
-                    merged[-1][1] = max(merged[-1][1], b)
-                else:
-                    merged.append([a, b])
+        sizes = pc.fill_null(pc.list_value_length(batch.column(2)), 0).to_numpy(zero_copy_only=False)
+        places = batch.column(2).flatten()
+        begins, ends = (places.field(k).to_numpy(zero_copy_only=False) for k in (0, 1))
+        last = np.cumsum(sizes)
+        for doc, text, a, b in zip(batch.column(0).to_pylist(), batch.column(1), last - sizes, last):
+            data = (text.as_py() or "").encode()
+            order = np.argsort(begins[a:b])
+            first, end = begins[a:b][order], np.maximum.accumulate(ends[a:b][order] + length - 1)
+            apart = first[1:] > end[:-1]
+            merged = list(zip(first[np.append(True, apart)].tolist(), end[np.append(apart, True)].tolist())) if b > a else []
             edges = [0, *(x for s in merged for x in s), len(data)]
-            kept = b"".join(data[a:b] for a, b in zip(edges[::2], edges[1::2]))
-            out.append({"id": doc, "n_bytes": len(data), "spans": [{"start": a, "end": b} for a, b in merged],
+            kept = b"".join(data[i:j] for i, j in zip(edges[::2], edges[1::2]))
+            out.append({"id": doc, "n_bytes": len(data), "spans": [{"start": i, "end": j} for i, j in merged],
                         "kept": kept.decode(errors="ignore") if as_text else kept})
         if out:
             yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
@@ -196,14 +242,13 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
     wanted = written(keys.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys")), "shared_keys")
     segments = written(own.join(wanted, "id").mapInArrow(
-        lambda b: _segments(b, length), "id bigint, key bigint, at bigint, part binary")
-        .withColumn("digest", F.xxhash64("part")), "segments")
-    distinct = (segments.groupBy("key", "digest").agg(F.first("part").alias("part"), F.min("id").alias("id"))
+        lambda b: _segments(b, length), "id bigint, key bigint, digest bigint, at bigint, part binary"), "segments")
+    distinct = (segments.where("part is not null").select("key", "digest", "part", "id")
                 .repartition("key").sortWithinPartitions("key"))
     owners = distinct.mapInArrow(
         lambda b: _search(b, length),
         "key bigint, digest bigint, runs array<struct<begin: bigint, end: bigint, owner: bigint>>")
-    spans = (segments.select("id", "key", "at", "digest").join(owners, ["key", "digest"])
+    spans = (segments.where("at is not null").select("id", "key", "at", "digest").join(owners, ["key", "digest"])
              .select("id", "at", F.inline("runs")).where("owner < id")
              .groupBy("id").agg(F.collect_list(F.struct((F.col("at") + F.col("begin")).alias("a"),
                                                         (F.col("at") + F.col("end")).alias("b"))).alias("spans")))
