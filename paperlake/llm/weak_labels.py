@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.llm.store import written
+from paperlake.session import scratch_path
 
 # Common English insults; labelled examples teach the model those of other languages.
 INSULTS = ["clown", "disgusting", "idiot", "imbecile", "loser", "moron", "pathetic", "scum", "stupid", "trash",
@@ -84,12 +85,16 @@ def posteriors(patterns: np.ndarray, counts: np.ndarray, rounds: int = 50) -> tu
 
 def features(docs: DataFrame, text_col: str = "text") -> DataFrame:
     """Add ``features``: hashed words, word beginnings and word ends, at unit length."""
-    words = words_of(F.col(text_col))
-    docs = docs.withColumn("terms", F.array_distinct(words))
-    docs = docs.withColumn("terms", F.flatten(F.array(
-        F.array_distinct(F.transform("terms", lambda w: F.concat(F.lit("^"), F.lower(F.substring(w, 1, 4))))),
-        F.array_distinct(F.transform("terms", lambda w: F.concat(F.lit("$"), F.right(w, F.lit(2))))),
-        F.array_distinct(F.transform("terms", lambda w: F.concat(F.lit("="), F.lower(w)))))))
+
+    def terms(words: Column) -> Column:
+        return F.flatten(F.array(
+            F.array_distinct(F.transform(words, lambda w: F.concat(F.lit("^"), F.lower(F.substring(w, 1, 4))))),
+            F.array_distinct(F.transform(words, lambda w: F.concat(F.lit("$"), F.right(w, F.lit(2))))),
+            F.array_distinct(F.transform(words, lambda w: F.concat(F.lit("="), F.lower(w))))))
+
+    # The array around the words lets all three uses share one split, also in a filter.
+    words = F.array_distinct(words_of(F.col(text_col)))
+    docs = docs.withColumn("terms", F.transform(F.array(words), terms)[0])
     docs = HashingTF(numFeatures=FEATURES, binary=True, inputCol="terms", outputCol="counts").transform(docs)
     return Normalizer(inputCol="counts", outputCol="features").transform(docs).drop("terms", "counts")
 
@@ -136,7 +141,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     rows = written(rows.select("features", sides.alias("side")).select("features", "side.*").where("weight > 0.01"),
                    "training")
     model = LogisticRegression(weightCol="weight", regParam=1e-5, maxIter=60, standardization=False).fit(rows)
-    return model, dict(zip(names, tables))
+    # A fitted model holds on to its session and so may not reach the executors; a stored one does not.
+    path = scratch_path(docs.sparkSession, "classifier")
+    model.save(path)
+    return LogisticRegressionModel.load(path), dict(zip(names, tables))
 
 
 def classify(docs: DataFrame, model: LogisticRegressionModel | None, text_col: str = "text",
