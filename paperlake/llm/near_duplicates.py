@@ -101,6 +101,27 @@ def _confirmed(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(F.col("n") * 100 >= (F.col("total") - F.col("n")) * percent).select("a", "b"))
 
 
+def _sharing_rare_shingles(left: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs ``(a, b)`` of different parts that can still be similar enough.
+
+    Similar sets, sorted from the rarest shingle to the most frequent one, have
+    an early shingle in common.  Edited copies of one text share its frequent
+    shingles but seldom their rare ones, so few of their pairs come up.
+    """
+    grams = left.select("id").join(sets, "id").select("id", F.explode("grams").alias("gram"))
+    ranked = (grams.join(grams.groupBy("gram").agg(F.count("*").alias("n")), "gram")
+              .groupBy("id").agg(F.sort_array(F.collect_list(F.struct("n", "gram"))).alias("grams")))
+    early = F.slice("grams", 1, F.floor(F.col("size") * (100 - percent) / 100).cast("int") + 1)
+    early = written(left.join(ranked, "id").select("id", "size", "part", "outer", F.posexplode(early).alias("at", "gram"))
+                    .where("gram.n > 1").select("id", "part", "outer", "size", (F.col("size") - F.col("at")).alias("rest"),
+                                                "gram.gram"), "rare_shingles")
+    x, y = early.where("outer").alias("x"), early.alias("y")
+    possible = (F.least("x.rest", "y.rest") * (100 + percent) >= (F.col("x.size") + F.col("y.size")) * percent)
+    return (x.join(y, (F.col("x.gram") == F.col("y.gram")) & (F.col("x.part") != F.col("y.part"))
+                   & (~F.col("y.outer") | (F.col("x.id") < F.col("y.id"))) & possible)
+            .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     percent: int = 75, bands: int = BANDS, rows: int = ROWS) -> DataFrame:
     """``(id, n_shingles, component_id, kept)`` for every row of ``docs``.
@@ -113,8 +134,8 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     are.  Within a band's bucket every class is compared with the bucket's
     most typical class, which settles large groups of edited copies in one
     comparison a member.  Classes of a bucket that are still apart are then
-    compared with each other, unless the number of their shingles that occur
-    anywhere else already rules a link out.
+    compared with those that share one of their rarest shingles, which finds
+    every similar pair among them.
 
     Null, empty and white-space texts have no shingles and stay alone.  Rows
     with the same id count as one document if their texts are equal.  A null
@@ -151,18 +172,13 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     sizes = placed.groupBy("band", "key", "part").agg(F.count("*").alias("n"))
     main = (sizes.groupBy("band", "key").agg(F.max_by("part", F.struct("n", "part")).alias("main"),
                                             F.count("*").alias("parts")).where("parts > 1"))
-    left = placed.join(main, ["band", "key"])
-    possible = 7 * F.least("x.seen", "y.seen") >= 3 * (F.col("x.size") + F.col("y.size"))
-    apart = (left.where("part != main and 4 * seen >= 3 * size").alias("x")
-             .join(left.where("4 * seen >= 3 * size").alias("y"),
-                   (F.col("x.band") == F.col("y.band")) & (F.col("x.key") == F.col("y.key"))
-                   & (F.col("x.part") != F.col("y.part"))
-                   & ((F.col("y.part") == F.col("y.main")) | (F.col("x.id") < F.col("y.id"))) & possible)
-             .select(F.col("x.id").alias("a"), F.col("y.id").alias("b")).distinct())
+    left = (placed.join(main, ["band", "key"]).where(F.col("seen") * 100 >= F.col("size") * percent)
+            .groupBy("id", "size", "part").agg(F.max(F.col("part") != F.col("main")).alias("outer")))
+    apart = _sharing_rare_shingles(written(left, "apart"), sets, percent)
     more = _confirmed(apart.join(stars, ["a", "b"], "left_anti"), sets, percent)
     stars = found.where("node != component").select(F.col("node").alias("a"), F.col("component").alias("b"))
 
-    components = connected_components(stars.unionByName(more))
+    components = connected_components(written(stars.unionByName(more), "links"))
     classes = (classes.join(components, classes["id"] == components["node"], "left")
                .select("set_a", "set_b", F.coalesce("component", "id").alias("component")))
     alone = F.col("shingles") == 0
