@@ -60,8 +60,23 @@ def shingles(text: str | None) -> frozenset:
     return frozenset(tuple(words[i:i + 5]) for i in range(max(1, len(words) - 4))) if words else frozenset()
 
 
-def test_near_duplicates_equal_all_pairs(docs):
-    sets = {r[0]: shingles(r[1]) for r in corpus()}
+def edited_copies() -> list[tuple]:
+    """Copies of one text with up to ten changed words, many of them less similar than a link needs."""
+    rng = random.Random(4)
+    words = [rng.choice(WORDS) for _ in range(150)]
+    rows = []
+    for i in range(150):
+        copy = list(words)
+        for at in rng.sample(range(150), rng.randint(2, 10)):
+            copy[at] = rng.choice(WORDS[:3])
+        rows.append((i, " ".join(copy), "en", "s", "extra"))
+    return rows
+
+
+@pytest.mark.parametrize("made", [corpus, edited_copies])
+def test_near_duplicates_equal_all_pairs(spark, made):
+    docs = spark.createDataFrame(made(), SCHEMA).repartition(3)
+    sets = {r[0]: shingles(r[1]) for r in made()}
     group = {i: i for i in sets}
     for a in sets:
         for b in sets:
