@@ -7,16 +7,20 @@ from pyspark.sql import functions as F
 
 from paperlake.llm.store import written
 
-SPAN = 3
+SPAN = 2
+# Characters besides white space, about twelve words, from which a sentence counts as a passage of its own.
+LONG = 60
 
 
 def without_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                               span: int = SPAN) -> DataFrame:
+                               span: int = SPAN, long: int = LONG) -> DataFrame:
     """``(id, text, n_sentences, n_removed)`` for every document.
 
     A sentence goes if it lies in a run of ``span`` sentences that occurs
     earlier: in a document with a smaller id, or further up in the same one.
-    Runs are compared without regard to case and white space.  Sentences end
+    A sentence of at least ``long`` characters, white space not counted, also
+    goes if it occurs earlier on its own.  A shorter one between others, and
+    the part of a sentence, stay.  Runs are compared without regard to case and white space.  Sentences end
     at a period, question or exclamation mark before white space, or at a line
     break; what is kept stays as it was written.
 
@@ -27,20 +31,25 @@ def without_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col
     own = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     cut = r"(?<=[.!?]\s)(?=\S)|(?<=\n)(?=[^\n])"
     sentences = F.filter(F.split(F.coalesce("text", F.lit("")), cut), lambda s: F.length(s) > 0)
-    plain = F.transform(sentences, lambda s: F.xxhash64(F.lower(F.regexp_replace(s, r"\s+", ""))))
-    hashes = own.select("id", plain.alias("s"))
-    runs = F.transform(F.slice("s", 1, F.greatest(F.size("s") - (span - 1), F.lit(0))),
-                       lambda x, i: F.xxhash64(x, *[F.get("s", i + k) for k in range(1, span)]))
-    spans = hashes.select("id", F.posexplode_outer(runs).alias("at", "key")).where("at is not null")
+    plain = F.transform(sentences, lambda s: F.lower(F.regexp_replace(s, r"\s+", "")))
+    hashes = own.select("id", F.transform(plain, lambda s: F.struct(
+        F.xxhash64(s).alias("key"), (F.length(s) >= long).alias("long"))).alias("s"))
+    runs = F.transform(F.slice("s", 1, F.greatest(F.size("s") - (span - 1), F.lit(0))), lambda x, i: F.struct(
+        i.alias("at"), F.lit(span).alias("size"),
+        F.xxhash64(x["key"], *[F.get("s", i + k)["key"] for k in range(1, span)]).alias("key")))
+    alone = F.filter(F.transform("s", lambda x, i: F.struct(
+        i.alias("at"), F.lit(1).alias("size"), F.when(x["long"], x["key"]).alias("key"))), lambda x: x["key"].isNotNull())
+    spans = hashes.select("id", F.explode(F.concat(runs, alone)).alias("run")).select("id", "run.*")
     first = (spans.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
     # Written first, so that Spark can split the places of a run that very many documents hold.
     first = written(first, "repeated_runs")
     again = (spans.join(first, "key").where(F.struct("id", "at") > F.col("first"))
-             .groupBy("id").agg(F.array_sort(F.collect_set("at")).alias("again")))
+             .groupBy("id").agg(F.collect_set(F.struct("at", "size")).alias("again")))
     rows = own.dropDuplicates(["id", "text"]).join(again, "id", "left").select(
-        "id", "text", sentences.alias("sentences"), F.coalesce("again", F.array().cast("array<int>")).alias("again"))
-    covered = F.array_distinct(F.flatten(F.transform("again", lambda a: F.sequence(a, a + (span - 1)))))
+        "id", "text", sentences.alias("sentences"), "again")
+    covered = F.coalesce(F.array_distinct(F.flatten(F.transform(
+        "again", lambda a: F.sequence(a["at"], a["at"] + a["size"] - 1)))), F.array().cast("array<int>"))
     rows = rows.select("id", "text", "sentences", F.array_except(
         F.when(F.size("sentences") > 0, F.sequence(F.lit(0), F.size("sentences") - 1)).otherwise(
             F.array().cast("array<int>")), covered).alias("kept"))

@@ -176,6 +176,15 @@ def test_repeated_sentences_stay_in_the_first_document(spark):
     assert (found[2].n_sentences, found[2].n_removed) == (5, 4) and found[4].text is None and found[5].text == ""
 
 
+def test_repeated_passages_of_few_sentences_go(spark):
+    long = "This one sentence is long enough to be a passage of its own, whatever stands before or after it. "
+    pair = "Two short ones. They go together. "
+    rows = [(1, "Alpha. " + long + "Beta. " + pair), (2, "Gamma. " + long + "Delta. Beta. Epsilon."), (3, pair + "Zeta.")]
+    found = {r.doc_id: r.text for r in without_repeated_sentences(
+        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+    assert found == {1: rows[0][1], 2: "Gamma. Delta. Beta. Epsilon.", 3: "Zeta."}
+
+
 def test_main_text_leaves_furniture_out(spark):
     body = "<h1>Title</h1><p>First &amp; long   paragraph of the text.<br>More of it.<p>Second paragraph, also long."
     page = (f"<body><header>Site</header><nav><a href=x>Menu</a></nav><div class='cookie-notice'>We use cookies</div>"
