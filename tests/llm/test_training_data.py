@@ -167,6 +167,22 @@ def test_leaks_also_with_other_numbers_and_names(spark):
     assert sorted((r.doc_id, r.item_id, r.reworded) for r in found) == [(1, 7, False), (2, 7, True)]
 
 
+def test_leaks_with_moved_parts_and_longer_names(spark):
+    item = "a farmer sells 12 red apples to the baker and then walks home with 30 coins in his old bag"
+    names = "we know that Anna Maria Lopez owes Otto 12 coins and Anna Maria Lopez pays back 5 of them"
+    short = "who painted Mona Lisa Gherardini first"
+    inserted, missing = item.replace("baker and", "baker today and"), item.replace("the baker", "baker")
+    # Shares more windows than the copy does, but its numbers do not fit.
+    decoy = names.replace("12", "7").replace("Anna Maria Lopez pays", "Karl pays")
+    rows = [(1, "So " + inserted), (2, "So " + missing), (3, "so " + names.replace("Anna Maria Lopez", "Eva")),
+            (4, "so " + decoy + ". " + "It is late and dark. " * 5 + names.replace("of them", "")), (5, "so " + decoy),
+            (6, "tell me " + short), (7, "a farmer sells 12 red apples to nobody at all")]
+    found = leaks(spark.createDataFrame(rows, "doc_id bigint, text string"), spark.createDataFrame(
+        [(1, item), (2, names), (3, short)], "item_id bigint, text string")).collect()
+    assert sorted((r.doc_id, r.item_id, r.reworded) for r in found) == [
+        (1, 1, False), (2, 1, False), (3, 2, True), (4, 2, False), (6, 3, False)]
+
+
 def test_repeated_sentences_stay_in_the_first_document(spark):
     shared = "One is here. Two is here. Three is here. Four is here."
     rows = [(1, "Alpha. " + shared), (2, shared + " Beta."), (3, "One is here. Gamma."), (4, None), (5, "")]
