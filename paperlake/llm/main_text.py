@@ -1,9 +1,11 @@
 """Main text of web pages by composite text density.
 
 Every node of a page's tree has a density: its characters per tag, lowered
-where much of the text is links.  The main text is the subtree whose children
-have the greatest sum of densities, and within it the parts at least as dense
-as the sparsest node on the way from the body to it.
+where much of the text is links.  The main text is around the subtree whose
+children have the greatest sum of densities.  An article can have several such
+parts, so what stands beside that subtree, or beside a node above it, belongs to
+the text from the first part with paragraphs of similar length to the last.  Parts
+that are mostly links go if they are sparser than every node from the body down.
 """
 
 from __future__ import annotations
@@ -22,6 +24,9 @@ UNSEEN = set("script style noscript template head iframe svg math object canvas
 FURNITURE = set("nav footer aside form menu dialog".split())
 INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
+HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
+# Least characters per tag of a further part of an article, as a share of those of the densest part.
+SIMILAR = 0.5
 # Parts of class names and ids that mark what surrounds an article.
 _MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
                      r"header|menu|nav(?:bar|igation)?|newsletter|notice|popup|promo\w*|related|replies|share|"
@@ -130,6 +135,26 @@ def _path(root: Node, target: Node) -> list[Node]:
     return path
 
 
+def _keep_article(path: list[Node]) -> None:
+    """Cut what stands before the first and after the last part of the article.
+
+    ``path`` leads from the densest subtree up to the body.  Headings right
+    before the first of several parts stay.
+    """
+    least = SIMILAR * path[0].chars / max(path[0].tags, 1)
+    for below, node in zip(path, path[1:]):
+        held = [k for k, p in enumerate(node.parts) if p is below or isinstance(p, Node) and p.tag not in INLINE
+                and 2 * p.link_chars <= p.chars and p.chars >= least * max(p.tags, 1) and p.chars]
+        first = held[0]
+        for k in range(first - 1, -1, -1) if len(held) > 1 else ():
+            part = node.parts[k]
+            if isinstance(part, Node) and part.tag in HEADINGS:
+                first = k
+            elif not isinstance(part, str) or part.strip():
+                break
+        node.parts = node.parts[first:held[-1] + 1]
+
+
 def _blocks(node: Node, least: float) -> list[str]:
     """Texts of the blocks in page order.
 
@@ -163,7 +188,9 @@ def main_text(html: str | None) -> str:
     best = max(nodes, key=lambda n: n.total)
     if not best.total:
         best = tree.root
-    return "\n\n".join(_blocks(best, min(n.density for n in _path(tree.root, best))))
+    path = _path(tree.root, best)
+    _keep_article(path)
+    return "\n\n".join(_blocks(tree.root, min(n.density for n in path)))
 
 
 def extract_main_text(pages: DataFrame, html_col: str = "html") -> DataFrame:

@@ -212,6 +212,18 @@ def test_main_text_leaves_furniture_out(spark):
     assert sorted(r.text for r in rows.collect()) == ["", "", expected]
 
 
+def test_main_text_of_an_article_in_sections():
+    def part(name: str, n: int, size: int) -> list[str]:
+        return [f"{name} {k} " + "word " * (size // 5) + "end." for k in range(n)]
+
+    for tag in ("section", "div"):
+        for parts in ([part("a", 4, 300), part("b", 4, 300)], [part(x, 5, 300) for x in "abc"],
+                      [part("a", 2, 250), part("b", 6, 300), part("c", 1, 40), part("d", 3, 200)]):
+            body = "".join(f"<{tag}><h2>Part</h2>" + "".join(f"<p>{p}</p>" for p in ps) + f"</{tag}>" for ps in parts)
+            page = f"<body><div>5 min</div><div><h1>Title</h1>{body}</div><div><a href=x>More</a> <a href=y>news</a></div>"
+            assert main_text(page).split("\n\n") == ["Title"] + [x for ps in parts for x in ["Part", *ps]]
+
+
 def test_outliers_counts_and_verdicts(docs):
     found = {r.doc_id: r for r in outliers(docs).collect()}
     assert len(found) == len(corpus())
