@@ -106,9 +106,10 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     ``labels`` has ``id_col``, ``quality`` and ``toxic`` (0, 1 or null) for some
     documents.  The labellers' tables come from the counts of vote patterns of
     all documents: at most three to the number of labellers.  The scorer is
-    fitted on about ``training_rows`` annotated documents, chosen by a hash of
-    their id.  Returns the model, or None if there is no document to learn
-    from, and each labeller's table.  Rows with a null id are not learned from.
+    fitted on about ``training_rows`` documents, chosen by a hash of their id:
+    annotated ones, or any where no quality is annotated.  Returns the model,
+    or None if there is no document to learn from, and each labeller's table.
+    Rows with a null id are not learned from.
     """
     marks = labels.where(F.col(id_col).isNotNull()).groupBy(F.col(id_col).alias("id")).agg(
         F.min("quality").alias("quality"), F.max("toxic").alias("toxic"))
@@ -120,20 +121,22 @@ def train(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     annotated = {k: cast[k].cast("tinyint").alias(k) for k in ("annotated_quality", "annotated_toxic")}
     names = list(cast)
     voted = plain.drop(*annotated).join(marks, "id", "left").select(
-        "id", F.col("quality").isNotNull().alias("marked"),
+        "id", F.col("id").isNotNull().alias("named"), F.col("quality").isNotNull().alias("marked"),
         *[annotated.get(k, F.col(k)) for k in names])
-    seen = voted.groupBy(*names).agg(F.count("*").alias("n"), F.sum(F.col("marked").cast("long")).alias("m")).collect()
+    seen = voted.groupBy(*names).agg(F.count("*").alias("n"), *[
+        F.sum(F.col(k).cast("long")).alias(k) for k in ("marked", "named")]).collect()
     patterns = np.array([[r[k] for k in names] for r in seen]).reshape(len(seen), len(names))
     tables, _, unfit = posteriors(patterns, np.array([r["n"] for r in seen], float))
-    marked = sum(r["m"] for r in seen)
-    if not marked:
+    group = "marked" if any(r["marked"] for r in seen) else "named"
+    size = sum(r[group] for r in seen)
+    if not size:
         return None, dict(zip(names, tables))
 
     key = F.concat_ws(",", *names)
     known = F.create_map(*chain.from_iterable(
         (F.lit(",".join(map(str, p))), F.lit(float(u))) for p, u in zip(patterns.tolist(), unfit)))
-    chosen = (voted.where("marked")
-              .where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003.0 * training_rows / max(marked or 0, 1))
+    chosen = (voted.where(group)
+              .where(F.pmod(F.xxhash64("id"), F.lit(1_000_003)) < 1_000_003.0 * training_rows / size)
               .select("id", known[key].alias("unfit")))
     rows = features(own.join(chosen, "id").drop("id")).select("features", "unfit")
     sides = F.explode(F.array(F.struct(F.lit(1.0).alias("label"), F.col("unfit").alias("weight")),

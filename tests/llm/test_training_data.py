@@ -258,6 +258,15 @@ def test_classifier_on_held_out_documents(spark):
     assert np.mean([kept[i] == (i % 4 > 0) for i in range(120, 240)]) > 0.95
 
 
+def test_classifier_without_annotations(spark):
+    rng = random.Random(9)
+    rows = [(i, prose(60, rng) if i % 4 else " ".join(w + "!!" for w in prose(60, rng).upper().split())) for i in range(200)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = spark.createDataFrame([(1, None, None)], "doc_id bigint, quality int, toxic int")
+    kept = {r.doc_id: r.kept for r in classify(docs, train(docs, labels)[0]).collect()}
+    assert np.mean([kept[i] == (i % 4 > 0) for i in range(200)]) > 0.95
+
+
 def test_empty_tables(spark):
     none = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id bigint, text string")
