@@ -1,7 +1,8 @@
 """From raw documents to packed training windows, in five stages.
 
 Each stage takes what its predecessor kept and returns documents with the same
-columns; the last one returns the pieces of the training windows.
+columns; the last one returns the pieces of the training windows.  Documents
+without an id get one in the first stage, so that no later stage loses them.
 """
 
 from __future__ import annotations
@@ -18,10 +19,18 @@ from paperlake.llm.weak_labels import classify, train
 from paperlake.sources.tables import read_table
 
 
+def with_ids(docs: DataFrame) -> DataFrame:
+    """Give each row with a null id one of its own, above those of all other rows."""
+    most, missing = docs.agg(F.max("doc_id"), F.count_if(F.col("doc_id").isNull())).first()
+    if not missing:
+        return docs
+    return docs.withColumn("doc_id", F.coalesce("doc_id", F.monotonically_increasing_id() + F.lit((most or 0) + 1)))
+
+
 def drop_unfit(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the documents that the weak-label classifier finds fit for training."""
     model = train(docs, read_table(spark, data_dir, "labels"))[0]
-    return classify(docs, model).where("kept").select(*docs.columns)
+    return classify(with_ids(docs), model).where("kept").select(*docs.columns)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

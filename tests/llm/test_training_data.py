@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from paperlake.llm import elias_fano, language_model
 from paperlake.llm.encoding import TextEncoder, tokenizer_path
 from paperlake.llm.leaks import leaks
@@ -23,6 +24,7 @@ from paperlake.llm.outliers import outliers
 from paperlake.llm.packing import pack
 from paperlake.llm.repeated_bytes import without_repeated_bytes
 from paperlake.llm.repeated_sentences import without_repeated_sentences
+from paperlake.llm.store import written
 from paperlake.llm.token_files import read_token_files, write_token_files
 from paperlake.llm.weak_labels import classify, posteriors, train
 
@@ -277,6 +279,21 @@ def test_empty_tables(spark):
         assert result.count() == 0
 
 
+def test_pipeline_treats_documents_without_an_id_like_others(spark, workdir):
+    rng = random.Random(6)
+    item = "a farmer sells 12 red apples to the baker and then walks home with 30 coins in his old bag"
+    texts = [prose(80, rng) for _ in range(40)]
+    rows = [(i, t) for i, t in enumerate(texts)] + [(None, prose(80, rng)), (None, prose(80, rng)), (None, texts[3]),
+                                                    (None, prose(40, rng) + " So " + item + ". " + prose(40, rng))]
+    docs = spark.createDataFrame([(i, t, len(t)) for i, t in rows], "doc_id bigint, text string, n_chars bigint")
+    spark.createDataFrame([(i, 1, 0) for i in range(20)], "doc_id bigint, quality int, toxic int").write.parquet(
+        f"{workdir}/labels.parquet")
+    spark.createDataFrame([(1, item)], "item_id bigint, text string").write.parquet(f"{workdir}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES[:-1]:
+        docs = written(stage(spark, docs, workdir), name)
+    assert sorted(r.text for r in docs.collect()) == sorted(texts + [t for _, t in rows[40:42]])
+
+
 def test_digest_of_kept_bytes_is_stable(docs):
     def digest() -> str:
         rows = sorted((r.doc_id, bytes(r.kept)) for r in without_repeated_bytes(docs.repartition(5)).collect())
