@@ -14,6 +14,7 @@ from paperlake.llm.packing import pack
 from paperlake.llm.repeated_bytes import without_repeated_bytes
 from paperlake.llm.repeated_sentences import without_repeated_sentences
 from paperlake.llm.token_files import read_token_files, write_token_files
+from paperlake.llm.toxicity import toxicity
 from paperlake.llm.weak_labels import classify, train
 from paperlake.sources.tables import read_table
 
@@ -78,3 +79,11 @@ def documents_without_copied_bytes(spark: SparkSession, data_dir: str) -> DataFr
     return without_repeated_bytes(read_table(spark, data_dir, "documents")).select(
         "doc_id", "n_bytes", (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
         F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def toxic_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity, learned from the labels of four fifths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    labels = read_table(spark, data_dir, "labels").where(~held_out)
+    scores = toxicity(read_table(spark, data_dir, "documents").select("doc_id", "text"), labels)
+    return scores.select("doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
