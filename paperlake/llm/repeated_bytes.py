@@ -73,7 +73,7 @@ def _keys(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordB
 def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.RecordBatch]:
     """The segments of each text whose key other documents have too.
 
-    Places come without bytes.  The bytes of equal segments are combined in the
+    Places come without bytes and key, which their digest stands for.  The bytes of equal segments are combined in the
     task and come once, without a place, under the smallest id seen.
     """
 
@@ -105,7 +105,7 @@ def _segments(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Rec
                     size += len(part)
                 if seen is None or doc < seen[0]:
                     held[key, digest] = doc, part
-            yield rows([doc] * len(keys), keys, digests, places, [None] * len(keys))
+            yield rows([doc] * len(keys), [None] * len(keys), digests, places, [None] * len(keys))
             if size > _HELD:
                 yield combined()
                 held, size = {}, 0
@@ -178,10 +178,9 @@ def _search(batches: Iterator[pa.RecordBatch], length: int) -> Iterator[pa.Recor
         runs = pa.StructArray.from_arrays(
             [pa.array(edges - base), pa.array(np.append(edges[1:], len(owner)) - base), pa.array(owner[edges])],
             names=["begin", "end", "owner"])
-        keys, digests = zip(*held)
         return pa.RecordBatch.from_arrays(
-            [pa.array(keys, pa.int64()), pa.array(digests, pa.int64()),
-             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs)], names=["key", "digest", "runs"])
+            [pa.array([digest for _, digest in held], pa.int64()),
+             pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs)], names=["digest", "runs"])
 
     held: dict[tuple[int, int], tuple[bytes, int]] = {}
     size, last = 0, None
@@ -247,8 +246,8 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
                 .repartition("key").sortWithinPartitions("key"))
     owners = distinct.mapInArrow(
         lambda b: _search(b, length),
-        "key bigint, digest bigint, runs array<struct<begin: bigint, end: bigint, owner: bigint>>")
-    spans = (segments.where("at is not null").select("id", "key", "at", "digest").join(owners, ["key", "digest"])
+        "digest bigint, runs array<struct<begin: bigint, end: bigint, owner: bigint>>")
+    spans = (segments.where("at is not null").select("id", "at", "digest").join(owners, "digest")
              .select("id", "at", F.inline("runs")).where("owner < id")
              .groupBy("id").agg(F.collect_list(F.struct((F.col("at") + F.col("begin")).alias("a"),
                                                         (F.col("at") + F.col("end")).alias("b"))).alias("spans")))

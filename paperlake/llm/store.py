@@ -6,13 +6,22 @@ from pyspark.sql import DataFrame
 
 from paperlake.session import scratch_path
 
+# Makes Spark delete a query's shuffle files when it ends.
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def written(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` once and return a DataFrame that reads it back.
 
     This cuts the lineage at a table that every executor can read, so that a
-    lost executor costs its running tasks only.
+    lost executor costs its running tasks only.  The shuffle files behind the
+    table aren't needed any more and go at once.
     """
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
+    path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
+    before = conf.get(_CLEANUP, None)
+    conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
     return df.sparkSession.read.schema(df.schema).parquet(path)
