@@ -38,6 +38,8 @@ STEM = 4
 ENTRIES = 10_000
 # A word must be so many times as frequent in toxic documents as in others.
 LEAST_RATIO = 8.0
+# About how many labelled documents to learn from at most; their ids and labels go to every task.
+TRAINING_ROWS = 50_000
 # Words added to a text's length, so that one match in a very short text doesn't decide by itself.
 SHORT = 20
 
@@ -100,8 +102,16 @@ def _evidence(toxic: Column, other: Column, share: float) -> Column:
     return toxic * F.ln(toxic / (n * share)) + F.when(other > 0, other * F.ln(other / (n * (1 - share)))).otherwise(0)
 
 
-def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict:
-    """Learn the lexicon from the documents that ``labels(id_col, toxic)`` marks as 1 or 0.
+def training_labels(labels: DataFrame, id_col: str, rows: int) -> DataFrame:
+    """``(id_col, toxic)`` of about ``rows`` labelled documents, chosen by a hash of their id, or of all if fewer."""
+    marks = written(labels.where(F.col(id_col).isNotNull() & F.col("toxic").isNotNull()).groupBy(id_col).agg(
+        F.max("toxic").cast("int").alias("toxic")), "marks")
+    share = rows / max(marks.count(), 1)
+    return marks if share >= 1 else marks.where(F.pmod(F.xxhash64(id_col), F.lit(1_000_003)) < 1_000_003 * share)
+
+
+def learn(docs: DataFrame, marks: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> dict:
+    """Learn the lexicon from the documents that ``marks(id_col, toxic)`` marks as 1 or 0.
 
     A term joins it if it is ``LEAST_RATIO`` times as frequent in toxic
     documents, and in more of them than chance would give any of all terms.
@@ -109,13 +119,12 @@ def learn(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col:
     text don't vote for its rare words.  A phrase of two words that is not more
     frequent in toxic documents makes a term in it harmless.
 
-    Null ids, null labels and ids without a document teach nothing.  Without
-    toxic or without other documents the lexicon is empty.
+    ``marks`` must be small, as :func:`training_labels` makes it.  Ids without
+    a document teach nothing.  Without toxic or without other documents the
+    lexicon is empty.
     """
-    marks = labels.where(F.col(id_col).isNotNull() & F.col("toxic").isNotNull()).groupBy(id_col).agg(
-        F.max("toxic").cast("int").alias("toxic"))
-    rows = written(docs.select(id_col, F.col(text_col).alias("_text")).join(marks, id_col).select("_text", "toxic"),
-                   "labelled")
+    rows = written(docs.select(id_col, F.col(text_col).alias("_text")).join(F.broadcast(marks), id_col)
+                   .select("_text", "toxic"), "labelled")
     sizes = {r["toxic"]: r["count"] for r in rows.groupBy("toxic").count().collect()}
     toxic, other = sizes.get(1, 0), sizes.get(0, 0)
     if not toxic or not other:
@@ -197,17 +206,21 @@ def _cut(weights: DataFrame) -> float:
     return 2.0 ** (-best[1] / 8 - 0.25)
 
 
-def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+def toxicity(docs: DataFrame, labels: DataFrame, id_col: str = "doc_id", text_col: str = "text",
+             training_rows: int = TRAINING_ROWS) -> DataFrame:
     """``docs`` with the column ``text_col`` replaced by ``score``, from 0 to 1; from 0.5 on a text counts as toxic.
 
-    The lexicon and the weight that stands for 0.5 are learned from the
-    documents that ``labels`` names; see :func:`learn`.  Every row is kept, with
-    null and repeated ids and other columns as they are.  Null and empty texts
-    score 0, as do all where nothing could be learned.  Long texts are matched as
-    a whole.
+    The lexicon and the weight that stands for 0.5 are learned from about
+    ``training_rows`` of the documents that ``labels(id_col, toxic)`` marks as 1
+    or 0; see :func:`learn`.  Null ids and null labels teach nothing.
+
+    Every row is kept, with null and repeated ids and other columns as they are.
+    Null and empty texts score 0, as do all where nothing could be learned.
+    Long texts are matched as a whole.
     """
-    lexicon = learn(docs, labels, id_col, text_col)
+    marks = training_labels(labels, id_col, training_rows)
+    lexicon = learn(docs, marks, id_col, text_col)
     weighed = written(weigh(docs, lexicon, text_col), "weights")
-    marks = labels.where(F.col("toxic").isNotNull()).select(id_col, F.col("toxic").cast("int").alias("_toxic"))
-    cut = _cut(weighed.join(marks, id_col).select("weight", F.col("_toxic").alias("toxic")))
+    marks = marks.withColumnRenamed("toxic", "_toxic")
+    cut = _cut(weighed.join(F.broadcast(marks), id_col).select("weight", F.col("_toxic").alias("toxic")))
     return weighed.withColumn("score", F.col("weight") / (F.col("weight") + cut)).drop("weight")
