@@ -2,10 +2,12 @@
 
     python -m paperlake list
     python -m paperlake run featurize_corpus --data-dir /landing --out /results/features_rows
+    python -m paperlake featurize /texts --out /results/features
     python -m paperlake run archives_to_features --data-dir /landing --out /results/rows --master local[8]
 
 ``--out`` receives the job's result rows as Parquet (never overwritten).
-Jobs that also write their own tables (feature tables, unpacked members,
+``featurize`` reads the ``folder/*.txt`` files of a live folder and writes their
+feature table there.  Jobs that also write their own tables (feature tables, unpacked members,
 texts) put them under ``spark.checkpoint.dir``.
 """
 
@@ -14,7 +16,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from paperlake.plans import events, ingest, listing, streams, text_corpus
+from paperlake.plans import events, ingest, listing, similarity, streams, text_corpus
 from paperlake.session import build_session
 
 JOBS = {
@@ -22,6 +24,10 @@ JOBS = {
     "featurize_sample": text_corpus.featurize_sample,
     "featurize_documents": text_corpus.featurize_documents,
     "featurize_corpus_vocabulary": text_corpus.featurize_corpus_vocabulary,
+    "vocabulary_feature_table": text_corpus.vocabulary_feature_table,
+    "curated_tfidf": text_corpus.curated_tfidf,
+    "search_documents": similarity.search_documents,
+    "cluster_documents": similarity.cluster_documents,
     "tfidf_cleaned": text_corpus.tfidf_cleaned,
     "apply_idf": text_corpus.apply_idf_job,
     "fit_idf": text_corpus.fit_idf_job,
@@ -50,12 +56,19 @@ def main(argv: list[str] | None = None) -> int:
     run.add_argument("--data-dir", required=True, help="folder of landed Parquet tables")
     run.add_argument("--out", required=True, help="where to write the result rows (Parquet)")
     run.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
+    folder = sub.add_parser("featurize", help="featurize a folder of text files")
+    folder.add_argument("folder", help="folder with one level of folders of *.txt files")
+    folder.add_argument("--out", required=True, help="where to write the feature table (Parquet)")
+    folder.add_argument("--master", default=None, help="Spark master, e.g. local[8]")
     args = parser.parse_args(argv)
     if args.command == "list":
         for name in sorted(JOBS):
             doc = (JOBS[name].__doc__ or "").strip().splitlines()[0]
             print(f"{name:30s} {doc}")
         return 0
+    if args.command == "featurize":
+        text_corpus.featurize_text_folder(build_session("paperlake-featurize", args.master), args.folder, args.out)
+        return 0
     spark = build_session(f"paperlake-{args.job}", args.master)
     JOBS[args.job](spark, args.data_dir).write.mode("errorifexists").parquet(args.out)
     return 0

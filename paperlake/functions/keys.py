@@ -80,12 +80,6 @@ def is_unsafe_name(name) -> Column:
     )
 
 
-def is_escaping_name(name) -> Column:
-    """Absolute names and names with a ``..`` segment (empty names allowed)."""
-    n = _col(name)
-    return n.startswith("/") | n.rlike(r"(^|/)\.\.(/|$)")
-
-
 def glob_regex(pattern: str) -> str:
     """Translate a single-segment glob (``*``, ``?``) into an anchored regex."""
     out = []

@@ -23,6 +23,9 @@ from pyspark.ml.feature import IDF, CountVectorizerModel, HashingTF, Tokenizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from paperlake.operators.sinks import write_features
+from paperlake.session import scratch_path
+
 # Width of the hashed term-frequency vector.
 NUM_FEATURES = 65536
 
@@ -198,14 +201,15 @@ def write_weighted(counted: DataFrame, dest: str, columns: list[str],
                    counts_col: str = "rawFeatures") -> None:
     """Fit IDF on a table of count vectors, weight it and write ``columns``.
 
-    The count-vector table is persisted (memory, spilling to disk) for the
-    two passes -- IDF fit and weighting -- and released once the table is
-    written; a lost executor's blocks are recomputed from the source.
+    The columns to write are persisted (memory, spilling to disk) for the two
+    passes -- IDF fit and weighting -- and released once the table is written;
+    a lost executor's blocks are recomputed from the source.
     """
-    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+    kept = dict.fromkeys([*(c for c in columns if c != "features"), counts_col])
+    counted = counted.select(*kept).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         model = IDF(inputCol=counts_col, outputCol="features").fit(counted)
-        model.transform(counted).select(*columns).write.mode("errorifexists").parquet(dest)
+        write_features(model.transform(counted), dest, columns)
     finally:
         counted.unpersist()
 
@@ -265,15 +269,18 @@ def fit_vocabulary(stats: DataFrame, size: int = NUM_FEATURES, min_df: int = 2)
                       "term", "term_count", "doc_freq")
 
 
-def count_vectors(tokens: DataFrame, vocabulary_terms: list[str], words_col: str = "words",
+def count_vectors(tokens: DataFrame, vocabulary: DataFrame, model_dest: str, words_col: str = "words",
                   output_col: str = "rawFeatures") -> DataFrame:
-    """Per-document counts of a fitted vocabulary, as sparse vectors.
+    """Add each document's counts of the terms of ``vocabulary(idx, term)`` as a sparse vector.
 
-    ``vocabulary_terms`` is the fitted model (bounded by its size).
+    The vocabulary is stored as a ``CountVectorizerModel`` in ``model_dest``: a
+    model of one word gives the folder its description, and the terms, at most
+    the vocabulary's size, replace that word without passing through Python.
     """
-    model = CountVectorizerModel.from_vocabulary(vocabulary_terms, inputCol=words_col,
-                                                 outputCol=output_col)
-    return model.transform(tokens)
+    CountVectorizerModel.from_vocabulary(["-"], inputCol=words_col, outputCol=output_col).save(model_dest)
+    terms = F.sort_array(F.collect_list(F.struct("idx", "term")))["term"]
+    vocabulary.agg(terms.alias("vocabulary")).write.mode("overwrite").parquet(f"{model_dest}/data")
+    return CountVectorizerModel.load(model_dest).transform(tokens)
 
 
 def term_counts_in_list(tokens: DataFrame, keys, terms: DataFrame,
@@ -296,26 +303,6 @@ def fitted_vocabulary(tokens: DataFrame, size: int = NUM_FEATURES, min_df: int =
     return fit_vocabulary(term_stats(tokens, words_col), size, min_df)
 
 
-def vocabulary_rows(tokens: DataFrame, keys, vocabulary: DataFrame, n_docs,
-                    words_col: str = "words") -> DataFrame:
-    """``(keys..., idx, term, count, weight)`` of a fitted vocabulary, row by row.
-
-    Tokens are joined to the vocabulary (at most its ``size`` rows, so it is
-    broadcast) and counted per document and term; the count is combined on
-    the map side, so only one row per (document, term) is shuffled.  The
-    weight uses the vocabulary's own document frequencies.
-    """
-    keys = _cols(keys)
-    table = F.broadcast(vocabulary.select("idx", F.col("term").alias("__t"), F.col("doc_freq").alias("__df")))
-    occurrences = tokens.select(*keys, F.explode(words_col).alias("__t"))
-    counted = (occurrences.join(table, "__t")
-               .groupBy(*keys, "idx")
-               .agg(F.first("__t").alias("term"), F.count(F.lit(1)).alias("count"),
-                    F.first("__df").alias("__df")))
-    return counted.select(*keys, "idx", "term", "count",
-                          (F.col("count") * idf(n_docs, "__df")).alias("weight"))
-
-
 def tfidf(docs: DataFrame, dest: str, columns: list[str], method: str = "hash",
           text_col: str = "content", num_features: int = NUM_FEATURES, min_df: int = 2,
           vocabulary_dest: str | None = None) -> None:
@@ -323,8 +310,9 @@ def tfidf(docs: DataFrame, dest: str, columns: list[str], method: str = "hash",
 
     ``method="hash"`` counts tokens per hash bucket; ``method="vocabulary"``
     first fits the ``num_features`` most frequent terms found in at least
-    ``min_df`` documents (written to ``vocabulary_dest``) and counts those.
-    ``columns`` may use ``words``, ``rawFeatures`` and ``features``.
+    ``min_df`` documents, stores them in ``vocabulary_dest`` and counts those.
+    ``columns`` may use ``words``, ``rawFeatures`` and ``features``.  Neither
+    place may exist yet.
     """
     if method == "hash":
         write_featurized(docs, dest, columns, text_col, num_features)
@@ -333,8 +321,7 @@ def tfidf(docs: DataFrame, dest: str, columns: list[str], method: str = "hash",
         raise ValueError(f"unknown method {method!r}; use 'hash' or 'vocabulary'")
     if vocabulary_dest is None:
         raise ValueError("the vocabulary method needs vocabulary_dest")
-    tokens = tokenize(docs, text_col, "words")
+    spark, tokens = docs.sparkSession, tokenize(docs, text_col, "words")
     fitted_vocabulary(tokens, num_features, min_df).write.parquet(vocabulary_dest)
-    vocab = docs.sparkSession.read.parquet(vocabulary_dest)
-    terms = [r.term for r in vocab.orderBy("idx").select("term").collect()]
-    write_weighted(count_vectors(tokens, terms, "words", "rawFeatures"), dest, columns)
+    counted = count_vectors(tokens, spark.read.parquet(vocabulary_dest), scratch_path(spark, "vocabulary-model"))
+    write_weighted(counted, dest, columns)

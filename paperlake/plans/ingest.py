@@ -20,7 +20,7 @@ from paperlake.operators.pdf import (document_text, extract_pages, join_pages, p
                                      page_stats, pdf_objects)
 from paperlake.operators.sinks import export_text_csv, write_objects, write_text_files
 from paperlake.plans.config import SOURCE_PREFIX, setting
-from paperlake.session import bound_arrow_batches, scratch_path
+from paperlake.session import bound_arrow_batches, materialize, scratch_path
 from paperlake.sources.objects import list_objects, read_objects
 from paperlake.sources.tables import read_table, spread
 
@@ -50,13 +50,6 @@ def member_table(spark: SparkSession, data_dir: str, source: DataFrame | None =
     return spark.read.parquet(path)
 
 
-def materialize(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the checkpoint folder and read it back."""
-    path = scratch_path(spark, name)
-    df.write.parquet(path)
-    return spark.read.parquet(path)
-
-
 # ---------------------------------------------------------------------------
 # Listing and reading objects
 

@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 from paperlake.functions.keys import in_shard, listing_key, numbered_key, shard_char, strip_prefix
 from paperlake.operators.sinks import copy_objects
 from paperlake.plans.config import SOURCE_PREFIX, setting
-from paperlake.plans.ingest import archives, materialize
-from paperlake.session import scratch_path
+from paperlake.plans.ingest import archives
+from paperlake.session import materialize, scratch_path
 from paperlake.sources.tables import read_table, spread
 
 SHARD_VALUES = ("1", "2")
@@ -50,9 +50,12 @@ def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("shard", "keys", F.coalesce(F.col("shard").isin(*SHARD_VALUES), F.lit(False)).alias("selected")))
 
 
-def shard_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+def shard_copy(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """Copy one shard of the source bucket without its ``pdf/`` prefix.
 
+    The copies go to ``dest``, where a second run writes the same objects again,
+    or to a new folder.
+
     Repeated listing lines are copied once; keys missing from the bucket are
     reported, never fatal.  The selected keys are written first: Spark then
     knows how small they are and broadcasts them instead of shuffling object
@@ -67,7 +70,7 @@ def shard_copy(spark: SparkSession, data_dir: str) -> DataFrame:
     objects = archives(spark, data_dir).select(F.col("key").alias("source_key"), "content")
     present = objects.join(selected, "source_key")
     copied = copy_objects(present.select(F.col("source_key").alias("key"), "dest_key", "content"),
-                          scratch_path(spark, "shard-copy"))
+                          dest or scratch_path(spark, "shard-copy"))
     status = materialize(spark, copied, "shard-copy-status")
     return (selected
             .join(status.select(F.col("key").alias("source_key"), "bytes", "ok"), "source_key", "left")

@@ -9,7 +9,6 @@ under ``spark.checkpoint.dir`` and return rows read back from it.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -18,8 +17,8 @@ from paperlake.functions.text import (LIGATURE_CLASS, QUOTE_CLASS, clean_text, c
 from paperlake.operators import features as feat
 from paperlake.operators.sketches import heavy_hitters
 from paperlake.plans.config import TEXT_ROOT, setting
-from paperlake.session import scratch_path
-from paperlake.sources.documents import is_document, read_documents, sample_by_suffix
+from paperlake.session import materialize, scratch_path
+from paperlake.sources.documents import is_document, read_documents, read_text_folder, sample_by_suffix
 from paperlake.sources.tables import read_table, spread
 
 NUM_FEATURES = feat.NUM_FEATURES
@@ -130,28 +129,38 @@ def apply_idf_job(spark: SparkSession, data_dir: str) -> DataFrame:
 FEATURE_COLUMNS = ["content", "filename", "words", "rawFeatures", "features"]
 
 
-def write_corpus_features(spark: SparkSession, docs: DataFrame, name: str) -> str:
-    """Featurize ``docs`` and write the five-column feature table; return its path."""
-    dest = scratch_path(spark, name)
+def write_corpus_features(spark: SparkSession, docs: DataFrame, name: str, dest: str | None = None) -> str:
+    """Featurize ``docs`` and write the five-column feature table; return its path.
+
+    The table goes to ``dest``, which must not exist yet, or to a new folder.
+    """
+    dest = dest or scratch_path(spark, name)
     feat.write_featurized(docs, dest, FEATURE_COLUMNS, "content", NUM_FEATURES)
     return dest
 
 
-def featurize_corpus(spark: SparkSession, data_dir: str) -> DataFrame:
+def featurize_corpus(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
     """The batch featurization job: hashed TF-IDF of the corpus, written as Parquet.
 
     Returns the written table as ``(filename, idx, count, weight)`` rows,
     zero weights of buckets present in every document included.
     """
-    dest = write_corpus_features(spark, corpus(spark, data_dir), "features")
-    table = spark.read.parquet(dest)
-    return feat.vector_rows(table, "filename")
+    dest = write_corpus_features(spark, corpus(spark, data_dir), "features", dest)
+    return feat.vector_rows(spark.read.parquet(dest), "filename")
 
 
-def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The written five-column feature table with vectors as index/value arrays."""
-    dest = write_corpus_features(spark, corpus(spark, data_dir), "features")
-    table = spark.read.parquet(dest)
+def featurize_text_folder(spark: SparkSession, folder: str, dest: str) -> DataFrame:
+    """Featurize the text files of a live folder and write the feature table to ``dest``.
+
+    File names are kept as they are.  Fails if ``dest`` exists.  Returns the
+    table as ``(filename, idx, count, weight)`` rows.
+    """
+    docs = spread(read_text_folder(spark, folder))
+    return feat.vector_rows(spark.read.parquet(write_corpus_features(spark, docs, "", dest)), "filename")
+
+
+def vector_table(table: DataFrame) -> DataFrame:
+    """The five-column feature table with each vector as an array of indices and one of values."""
     return table.select(
         "content", "filename", "words",
         feat.vector_indices("rawFeatures").alias("raw_indices"),
@@ -160,6 +169,12 @@ def feature_table(spark: SparkSession, data_dir: str) -> DataFrame:
         feat.vector_values("features").alias("feature_values"))
 
 
+def feature_table(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """The written five-column feature table with vectors as index/value arrays."""
+    return vector_table(spark.read.parquet(
+        write_corpus_features(spark, corpus(spark, data_dir), "features", dest)))
+
+
 def featurize_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Featurize the ``*9.txt`` sample only, with IDF fitted on the sample alone."""
     docs = spread(sample_by_suffix(read_documents_job(spark, data_dir)))
@@ -196,28 +211,34 @@ def fit_vocabulary_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return feat.fit_vocabulary(corpus_term_stats(spark, data_dir), NUM_FEATURES, 2)
 
 
-def featurize_corpus_vocabulary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """TF-IDF over a fitted vocabulary instead of hash buckets.
+def write_vocabulary_features(spark: SparkSession, data_dir: str, dest: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Fit a vocabulary on the corpus and write the feature table that counts its terms.
 
     The vocabulary (the 65,536 most frequent terms in two or more documents)
-    is fitted and stored with its indices; each document's vocabulary terms
-    are then counted and weighted, and the feature table is written as
-    ``(filename, idx, term, count, weight)`` rows, which are returned.
+    replaces the hash buckets; the table has the same five columns.  It goes to
+    ``dest``, which must not exist yet, or to a new folder.  Returns the stored
+    table and vocabulary.
     """
-    docs = corpus(spark, data_dir)
-    # Both passes (fitting, then counting) read the same tokens; they are
-    # kept (memory, spilling to disk) until the feature table is written.
-    tokens = feat.tokenize(docs).select("filename", "words").persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        vocab_path = scratch_path(spark, "vocabulary")
-        feat.fitted_vocabulary(tokens, NUM_FEATURES, 2).write.parquet(vocab_path)
-        vocab = spark.read.parquet(vocab_path)
-        rows = feat.vocabulary_rows(tokens, "filename", vocab, feat.document_count(docs))
-        dest = scratch_path(spark, "vocabulary-features")
-        rows.select("filename", "idx", "term", "count", "weight").write.mode("errorifexists").parquet(dest)
-    finally:
-        tokens.unpersist()
-    return spark.read.parquet(dest)
+    dest, vocabulary = dest or scratch_path(spark, "vocabulary-features"), scratch_path(spark, "vocabulary")
+    feat.tfidf(corpus(spark, data_dir), dest, FEATURE_COLUMNS, "vocabulary", vocabulary_dest=vocabulary)
+    return spark.read.parquet(dest), spark.read.parquet(vocabulary)
+
+
+def vocabulary_feature_table(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """The feature table of the vocabulary method, with vectors as index/value arrays."""
+    return vector_table(write_vocabulary_features(spark, data_dir, dest)[0])
+
+
+def featurize_corpus_vocabulary(spark: SparkSession, data_dir: str, dest: str | None = None) -> DataFrame:
+    """TF-IDF over a fitted vocabulary instead of hash buckets.
+
+    Writes the feature table and returns it as ``(filename, idx, term, count,
+    weight)`` rows.
+    """
+    table, vocabulary = write_vocabulary_features(spark, data_dir, dest)
+    # The vocabulary has at most 65,536 rows.
+    return feat.vector_rows(table, "filename").join(F.broadcast(vocabulary.select("idx", "term")), "idx").select(
+        "filename", "idx", "term", "count", "weight")
 
 
 def top_terms_per_document(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -244,6 +265,13 @@ def count_vectors_job(spark: SparkSession, data_dir: str) -> DataFrame:
         .select("filename", "idx", F.col("count").cast("long"))
 
 
+def curated_tfidf(spark: SparkSession, data_dir: str) -> DataFrame:
+    """TF-IDF weights over the curated vocabulary: the counts, weighted by how rare each row's term is."""
+    counts = materialize(spark, count_vectors_job(spark, data_dir), "curated-counts")
+    model = feat.fit_idf(counts, feat.document_count(read_documents_job(spark, data_dir)))
+    return counts.join(model, "idx").select("filename", "idx", "count", (F.col("count") * F.col("idf")).alias("weight"))
+
+
 def vocab_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document, the share of its tokens found in the curated list."""
     tokens = corpus_tokens(spark, data_dir)

@@ -9,6 +9,9 @@ hidden), and not empty (zero-byte files produce no row in a text scan).
 
 from __future__ import annotations
 
+import posixpath
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,9 @@ from pyspark.sql import functions as F
 # line terminator.)
 DOCUMENT_NAME = r"^[^/_.][^/]*/[^/_.][^/]*\.txt\z"
 
+# Scheme and host of an address.
+_STORE = "^[A-Za-z][A-Za-z0-9+.-]*:(//[^/]*)?"
+
 
 def is_document(path, length, root: str, pattern: str = DOCUMENT_NAME) -> Column:
     """True for stored files that belong to the text corpus."""
@@ -48,16 +54,34 @@ def sample_by_suffix(documents: DataFrame, suffix: str = "9.txt") -> DataFrame:
     return documents.where(F.col("filename").endswith(suffix))
 
 
-def read_text_folder(spark: SparkSession, root: str, glob: str = "*/*.txt") -> DataFrame:
-    """Read a real folder of text files, one row per file with its whole text.
+def stored_name(uri, root: str) -> Column:
+    """The path below ``root`` exactly as the file is named.
 
-    ``wholetext`` is passed to ``text()`` itself; as an option it would give
-    one row per line.  The file name comes from the scan's metadata column,
-    selected at the scan, so it survives caching.
+    A scan gives percent-encoded addresses, so ``a b.txt`` comes as
+    ``a%20b.txt`` and a file of that very name as ``a%2520b.txt``.  A plus sign
+    stands for itself there.
+    """
+    base = posixpath.normpath(re.sub(_STORE, "", root))
+    if not base.startswith("/"):
+        raise ValueError(f"the folder needs an absolute path or address, not {root!r}")
+    uri = F.col(uri) if isinstance(uri, str) else uri
+    path = F.regexp_replace(uri, _STORE, "")
+    path = F.url_decode(F.replace(path, F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(base.rstrip("/")) + 2))
+
+
+def read_text_folder(spark: SparkSession, root: str, pattern: str = DOCUMENT_NAME) -> DataFrame:
+    """``(content, filename)`` of the documents in a live folder, one row per file with its whole text.
+
+    ``filename`` is the path below ``root`` as the file is named.  Documents are
+    the same files as in :func:`read_documents`.  ``wholetext`` is passed to
+    ``text()`` itself; as an option it would give one row per line.  Address
+    and size come from the scan's metadata, so other files aren't read.
     """
-    return (spark.read.text(f"{root.rstrip('/')}/{glob}", wholetext=True)
-            .select(F.col("value").alias("content"),
-                    F.col("_metadata.file_path").alias("filename")))
+    files = (spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.txt")
+             .text(root, wholetext=True))
+    named = files.where("_metadata.file_size > 0").withColumn("filename", stored_name("_metadata.file_path", root))
+    return select_content(named.where(F.col("filename").rlike(pattern)))
 
 
 def select_content(df: DataFrame, col: str = "value") -> DataFrame:

@@ -15,11 +15,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 # Partitions to deal input rows into before CPU-heavy steps; unset, the scan's own splits stay.
-INPUT_PARTITIONS = "paperlake.input.partitions"
+INPUT_PARTITIONS = "spark.paperlake.input.partitions"
 
 
 def spread(df: DataFrame) -> DataFrame:
-    """Deal the rows of a scan into as many partitions as ``paperlake.input.partitions`` says.
+    """Deal the rows of a scan into as many partitions as ``spark.paperlake.input.partitions`` says.
 
     A single large row group is read by one task.  For a table of few row
     groups, set this to the number of cores, so that tokenizing, extraction

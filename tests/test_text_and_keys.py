@@ -86,12 +86,13 @@ def test_three_document_corpus(spark):
     assert [round(v, 6) for v in table[2].features.values] == [0.575364, 0.0, 0.693147]
 
 
-def test_vocabulary_tie_break_and_counts(spark):
+def test_vocabulary_tie_break_and_counts(spark, workdir):
     docs = spark.createDataFrame([("a a b",), ("a c",), ("A b  b",)], "content string")
     toks = feat.tokenize(docs)
-    vocab = feat.fit_vocabulary(feat.term_stats(toks), size=10, min_df=2).orderBy("idx").collect()
-    assert [(r.idx, r.term, r.term_count, r.doc_freq) for r in vocab] == [(0, "a", 4, 3), (1, "b", 3, 2)]
-    counted = feat.count_vectors(toks, ["a", "b"]).collect()
+    vocab = feat.fit_vocabulary(feat.term_stats(toks), size=10, min_df=2)
+    assert [(r.idx, r.term, r.term_count, r.doc_freq) for r in vocab.orderBy("idx").collect()] == [
+        (0, "a", 4, 3), (1, "b", 3, 2)]
+    counted = feat.count_vectors(toks, vocab, f"{workdir}/model").collect()
     got = sorted([(int(i), float(v)) for i, v in zip(r.rawFeatures.indices, r.rawFeatures.values)]
                  for r in counted)
     assert got == sorted([[(0, 2.0), (1, 1.0)], [(0, 1.0)], [(0, 1.0), (1, 2.0)]])
@@ -178,8 +179,7 @@ def test_vocabulary_feature_table_writer(spark, workdir):
     assert [(r.idx, r.term) for r in spark.read.parquet(vocab).orderBy("idx").collect()] == [(0, "a"), (1, "b")]
     assert dict(zip(rows["d1"].rawFeatures.indices, rows["d1"].rawFeatures.values)) == {0: 2.0, 1: 1.0}
     assert [round(v, 6) for v in rows["d3"].features.values] == [0.0, 0.575364]
-    long_rows = feat.vocabulary_rows(feat.tokenize(docs), "filename",
-                                     spark.read.parquet(vocab), feat.document_count(docs)).collect()
+    long_rows = feat.vector_rows(spark.read.parquet(dest), "filename").join(spark.read.parquet(vocab), "idx").collect()
     got = {(r.filename, r.term): (r["count"], round(r.weight, 6)) for r in long_rows}
     assert got == {("d1", "a"): (2, 0.0), ("d1", "b"): (1, 0.287682), ("d2", "a"): (1, 0.0),
                    ("d3", "a"): (1, 0.0), ("d3", "b"): (2, 0.575364)}
