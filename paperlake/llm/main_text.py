@@ -20,9 +20,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 VOID = set("area base br col embed hr img input link meta param source track wbr".split())
-UNSEEN = set("script style noscript template head iframe svg math object canvas select textarea button".split())
+UNSEEN = set("script style noscript template head iframe svg object canvas select textarea button annotation".split())
 FURNITURE = set("nav footer aside form menu dialog".split())
-INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small span "
+INLINE = set("a abbr b bdi bdo big br cite code data del dfn em font i img ins kbd label mark math q s samp small span "
              "strike strong sub sup time tt u var wbr".split())
 HEADINGS = set("h1 h2 h3 h4 h5 h6".split())
 # Least characters per tag of a further part of an article, as a share of those of the densest part.
@@ -31,20 +31,27 @@ SIMILAR = 0.5
 _MARKED = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|cookies?|disqus|footer|"
                      r"header|menu|nav(?:bar|igation)?|newsletter|notice|popup|promo\w*|related|replies|share|"
                      r"sharing|sidebar|social|sponsor\w*|subscribe|toolbar|widget)(?:$|[\s_-])", re.I)
+_COMMENTS = re.compile(r"comment|disqus|repl(?:y|ies)", re.I)
+# What a sentence ends with, quotation marks and brackets apart.
+_ENDS = re.compile(r"""[.!?\u2026]["'\u00bb\u201d\u2019)\]]*\s*$""")
 
 
 class Node:
-    __slots__ = ("tag", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
+    __slots__ = ("tag", "mark", "parts", "chars", "tags", "link_chars", "link_tags", "density", "total")
 
-    def __init__(self, tag: str):
+    def __init__(self, tag: str, mark: str = ""):
         self.tag = tag
+        self.mark = mark
         self.parts: list[Node | str] = []
         self.chars = self.tags = self.link_chars = self.link_tags = 0
         self.density = self.total = 0.0
 
 
 class _Tree(HTMLParser):
-    """Builds the tree without scripts, menus and other furniture."""
+    """Builds the tree without scripts, menus and other furniture.
+
+    Parts whose names or attributes speak of furniture get a ``mark``.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
@@ -59,6 +66,11 @@ class _Tree(HTMLParser):
             return
         if tag in ("html", "body"):
             return
+        if tag in UNSEEN:
+            self.skipped.append(tag)
+            return
+        if any(n.tag == "math" for n in self.stack):
+            tag = "span" if tag not in VOID else tag
         if tag not in INLINE:
             for k in range(len(self.stack) - 1, 0, -1):
                 if self.stack[k].tag == "p" or tag == "li" and self.stack[k].tag == "li":
@@ -66,15 +78,17 @@ class _Tree(HTMLParser):
                     break
                 if self.stack[k].tag not in INLINE:
                     break
-        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
-        hidden = any(k == "hidden" or k == "style" and re.search(r"display\s*:\s*none", v or "") for k, v in attrs)
         article = any(n.tag in ("article", "main") for n in self.stack)
-        if tag not in VOID and (tag in UNSEEN or tag in FURNITURE or hidden or tag == "header" and not article
-                                or tag not in ("article", "main") and _MARKED.search(names)
-                                or tag == "article" and re.search(r"comment|repl(?:y|ies)", names, re.I)):
+        if tag in FURNITURE or tag == "header" and not article:
             self.skipped.append(tag)
             return
-        node = Node(tag)
+        names = " ".join(v or "" for k, v in attrs if k in ("class", "id", "role"))
+        mark = ""
+        if any(k == "hidden" or k == "style" and re.search(r"display\s*:\s*none", v or "") for k, v in attrs):
+            mark = "hidden"
+        elif _COMMENTS.search(names) if tag == "article" else tag != "main" and _MARKED.search(names):
+            mark = "comments" if _COMMENTS.search(names) else "name"
+        node = Node(tag, mark)
         self.stack[-1].parts.append(node)
         if tag not in VOID:
             self.stack.append(node)
@@ -101,6 +115,34 @@ def _in_order(root: Node) -> list[Node]:
     return nodes
 
 
+def _drop_marked(root: Node) -> None:
+    """Cut marked parts, but not what their names can't mean.
+
+    A name alone doesn't cut a part that holds the page's article or title or,
+    on a page that marks neither elsewhere, most of the text: ``no-sidebar`` may
+    well stand on the element around it all.
+    """
+    nodes = _in_order(root)
+    size, holds, titles = {}, {}, 0
+    for node in reversed(nodes):
+        inner = [p for p in node.parts if isinstance(p, Node)]
+        own = node.tag in ("article", "main") and not node.mark
+        size[id(node)] = sum(size[id(p)] for p in inner) + sum(len(p.strip()) for p in node.parts if isinstance(p, str))
+        found = [holds[id(p)] for p in inner]
+        holds[id(node)] = own or any(a for a, _ in found), (node.tag == "h1") + sum(n for _, n in found)
+        if node.mark in ("hidden", "comments"):
+            size[id(node)], holds[id(node)] = 0, (holds[id(node)][0], 0)
+    marked, titles = holds[id(root)]
+
+    def stays(node: Node) -> bool:
+        article, own_titles = holds[id(node)]
+        return not node.mark or node.mark != "hidden" and article or node.mark == "name" and (
+            titles == own_titles > 0 or not marked and not titles and 2 * size[id(node)] > size[id(root)])
+
+    for node in nodes:
+        node.parts = [p for p in node.parts if isinstance(p, str) or stays(p)]
+
+
 def _measure(root: Node) -> list[Node]:
     """Set every node's counts, density and the sum over its children."""
     nodes = _in_order(root)
@@ -135,11 +177,15 @@ def _path(root: Node, target: Node) -> list[Node]:
     return path
 
 
+def _text(node: Node) -> str:
+    return "".join(p for n in _in_order(node) for p in n.parts if isinstance(p, str) and p.strip())
+
+
 def _keep_article(path: list[Node]) -> None:
     """Cut what stands before the first and after the last part of the article.
 
     ``path`` leads from the densest subtree up to the body.  Headings right
-    before the first of several parts stay.
+    before the first of several parts stay, and so do sentences that follow the last one in its container.
     """
     least = SIMILAR * path[0].chars / max(path[0].tags, 1)
     for below, node in zip(path, path[1:]):
@@ -152,7 +198,15 @@ def _keep_article(path: list[Node]) -> None:
                 first = k
             elif not isinstance(part, str) or part.strip():
                 break
-        node.parts = node.parts[first:held[-1] + 1]
+        last = held[-1]
+        for k in range(last + 1, len(node.parts)) if node is not path[-1] else ():
+            part = node.parts[k]
+            if isinstance(part, Node) and part.tag not in INLINE and 2 * part.link_chars <= part.chars and _ENDS.search(
+                    _text(part)):
+                last = k
+            elif not isinstance(part, str) or part.strip():
+                break
+        node.parts = node.parts[first:last + 1]
 
 
 def _blocks(node: Node, least: float) -> list[str]:
@@ -184,6 +238,7 @@ def main_text(html: str | None) -> str:
     tree = _Tree()
     tree.feed(html or "")
     tree.close()
+    _drop_marked(tree.root)
     nodes = _measure(tree.root)
     best = max(nodes, key=lambda n: n.total)
     if not best.total:
