@@ -7,20 +7,24 @@ from pyspark.sql import functions as F
 
 from paperlake.llm.store import written
 
-SPAN = 2
-# Characters besides white space, about twelve words, from which a sentence counts as a passage of its own.
-LONG = 60
+# Characters besides white space, about twenty words, from which repeated sentences count as a passage.
+LENGTH = 100
+# Most sentences of a run.
+SPAN = 8
 
 
 def without_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                               span: int = SPAN, long: int = LONG) -> DataFrame:
+                               length: int = LENGTH, span: int = SPAN) -> DataFrame:
     """``(id, text, n_sentences, n_removed)`` for every document.
 
-    A sentence goes if it lies in a run of ``span`` sentences that occurs
-    earlier: in a document with a smaller id, or further up in the same one.
-    A sentence of at least ``long`` characters, white space not counted, also
-    goes if it occurs earlier on its own.  A shorter one between others, and
-    the part of a sentence, stay.  Runs are compared without regard to case and white space.  Sentences end
+    A run of sentences begins at every sentence and is as short as it can be with
+    ``length`` characters, white space not counted; one long sentence may be
+    enough.  Where ``span`` sentences are still shorter there is no run.  A
+    sentence goes if it lies in a run that occurs earlier: in a document with a
+    smaller id, or further up in the same one.  Shorter repetitions, such as one
+    line that many documents have, and parts of sentences stay.
+
+    Runs are compared without regard to case and white space.  Sentences end
     at a period, question or exclamation mark before white space, or at a line
     break; what is kept stays as it was written.
 
@@ -33,13 +37,14 @@ def without_repeated_sentences(docs: DataFrame, id_col: str = "doc_id", text_col
     sentences = F.filter(F.split(F.coalesce("text", F.lit("")), cut), lambda s: F.length(s) > 0)
     plain = F.transform(sentences, lambda s: F.lower(F.regexp_replace(s, r"\s+", "")))
     hashes = own.select("id", F.transform(plain, lambda s: F.struct(
-        F.xxhash64(s).alias("key"), (F.length(s) >= long).alias("long"))).alias("s"))
-    runs = F.transform(F.slice("s", 1, F.greatest(F.size("s") - (span - 1), F.lit(0))), lambda x, i: F.struct(
-        i.alias("at"), F.lit(span).alias("size"),
-        F.xxhash64(x["key"], *[F.get("s", i + k)["key"] for k in range(1, span)]).alias("key")))
-    alone = F.filter(F.transform("s", lambda x, i: F.struct(
-        i.alias("at"), F.lit(1).alias("size"), F.when(x["long"], x["key"]).alias("key"))), lambda x: x["key"].isNotNull())
-    spans = hashes.select("id", F.explode(F.concat(runs, alone)).alias("run")).select("id", "run.*")
+        F.xxhash64(s).alias("key"), F.length(s).alias("length"))).alias("s"))
+    none = F.struct(F.lit(0).alias("size"), F.lit(0).alias("length"), F.lit(0).cast("bigint").alias("key"))
+    runs = F.transform("s", lambda x, i: F.struct(i.alias("at"), F.aggregate(
+        F.slice("s", i + 1, span), none, lambda run, s: F.when(run["length"] >= length, run).otherwise(F.struct(
+            (run["size"] + 1).alias("size"), (run["length"] + s["length"]).alias("length"),
+            F.xxhash64(run["key"], s["key"]).alias("key")))).alias("run")))
+    spans = (hashes.select("id", F.explode(runs).alias("x")).select("id", "x.at", "x.run.*")
+             .where(F.col("length") >= length).drop("length"))
     first = (spans.groupBy("key").agg(F.min(F.struct("id", "at")).alias("first"), F.count("*").alias("n"))
              .where("n > 1").drop("n"))
     # Written first, so that Spark can split the places of a run that very many documents hold.
