@@ -19,6 +19,8 @@ from paperlake.llm.store import written
 
 WINDOW_WORDS = 6
 MATCHED_SHARE = 0.6
+# Words of a window that must not be placeholders.
+PLAIN_WORDS = 2
 # So many inserted or missing words may lie between the parts of an item.
 DRIFT = 10
 UNITS = ["%", "cm", "eur", "euros?", "ft", "g", "gb", "hours?", "inches", "kg", "km", "lb", "m", "mb", "miles?",
@@ -51,11 +53,19 @@ def _form(word: Column) -> Column:
 
 
 def _windows(words: Column, size: int) -> Column:
-    """One hash for every run of ``size`` template words; ``words`` must be a column."""
+    """One hash for every run of ``size`` template words; ``words`` must be a column.
+
+    It is null for runs of hardly more than placeholders: those of any number
+    series are alike.
+    """
+    def key(run: list[Column]) -> Column:
+        plain = sum((~x.isin(NUMBER, NAME, UNIT)).cast("int") for x in run)
+        return F.when(plain >= PLAIN_WORDS, F.xxhash64(*run))
+
     forms = F.transform(words, _form)
     return F.transform(F.array(forms), lambda w: F.transform(
         F.slice(w, 1, F.greatest(F.size(w) - (size - 1), F.lit(0))),
-        lambda x, i: F.xxhash64(x, *[F.get(w, i + k) for k in range(1, size)])))[0]
+        lambda x, i: key([x, *[F.get(w, i + k) for k in range(1, size)]])))[0]
 
 
 def _consistent(pairs: Column) -> Column:
@@ -101,13 +111,13 @@ def leaks(docs: DataFrame, items: DataFrame, id_col: str = "doc_id", text_col: s
     for size in sizes:
         whole = short.where(F.size("item_words") == size)
         keys = keys.union(whole.select("item", F.posexplode(_windows(F.col("item_words"), size)).alias("item_at", "key")))
-    keys = written(keys, "item_windows")
+    keys = written(keys.where("key is not null"), "item_windows")
     own = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).alias("id"), F.col(text_col).alias("text"))
     words = own.select("id", template_words(F.col("text")).alias("words"))
     found = words.select("id", F.posexplode_outer(_windows(F.col("words"), window)).alias("at", "key"))
     for size in sizes:
         found = found.union(words.select("id", F.posexplode_outer(_windows(F.col("words"), size)).alias("at", "key")))
-    shifts = (found.where("at is not null").join(keys, "key")
+    shifts = (found.where("key is not null").join(keys, "key")
               .groupBy("id", "item", (F.col("at") - F.col("item_at")).alias("shift"))
               .agg(F.collect_set("item_at").alias("ats")))
     part = F.struct("shift", "ats")
