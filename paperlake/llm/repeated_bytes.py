@@ -216,27 +216,31 @@ def _cut(batches: Iterator[pa.RecordBatch], length: int, as_text: bool) -> Itera
             out.append({"id": doc, "n_bytes": len(data), "spans": [{"start": i, "end": j} for i, j in merged],
                         "kept": kept.decode(errors="ignore") if as_text else kept})
         if out:
-            yield pa.RecordBatch.from_pylist(out, schema=pa.schema([
+            cut = pa.RecordBatch.from_pylist(out, schema=pa.schema([
                 ("id", pa.int64()), ("n_bytes", pa.int64()),
                 ("spans", pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())]))),
                 ("kept", pa.string() if as_text else pa.binary())]))
+            yield pa.RecordBatch.from_arrays([*cut.columns, *batch.columns[3:]],
+                                             names=[*cut.schema.names, *batch.schema.names[3:]])
 
 
 def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                           length: int = LENGTH, as_text: bool = False) -> DataFrame:
-    """``(id, n_bytes, spans, kept)`` for every document.
+                           length: int = LENGTH, as_text: bool = False, keep: list[str] = ()) -> DataFrame:
+    """``(id, n_bytes, spans, kept)`` and the columns ``keep`` for every row.
 
     ``spans`` are the removed byte ranges and ``kept`` the remaining UTF-8
-    bytes, or with ``as_text`` their text without characters that were cut.  A byte goes if a string of ``length`` bytes over it also starts in
-    a document with a smaller id; strings are judged on the texts as given and
-    never cross documents.  ``length`` is from 17 to 64.
+    bytes, or with ``as_text`` their text without characters that were cut.  A
+    byte goes if a string of ``length`` bytes over it also starts in a document
+    with a smaller id; strings are judged on the texts as given and never cross
+    documents.  ``length`` is from 17 to 64.
 
     Null and empty texts have no bytes.  Ids must be integers; rows without
-    one are left out, and repeated rows come out as often as they came in.
-    Other columns are not read.
+    one are compared with nothing and stay whole.  Repeated rows come out as often
+    as they came in; rows with one id must have equal texts.
     """
-    own = docs.where(F.col(id_col).isNotNull()).select(F.col(id_col).cast("bigint").alias("id"),
-                                                       F.col(text_col).alias("text"))
+    rows = docs.select(F.col(id_col).cast("bigint").alias("id"), F.col(text_col).alias("text"),
+                       *[F.col(c).alias(f"_{k}") for k, c in enumerate(keep)])
+    own = rows.where("id is not null").select("id", "text")
     keys = own.mapInArrow(lambda b: _keys(b, length), "id bigint, key bigint").repartition("key")
     shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
     wanted = written(keys.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys")), "shared_keys")
@@ -251,7 +255,10 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
              .select("id", "at", F.inline("runs")).where("owner < id")
              .groupBy("id").agg(F.collect_list(F.struct((F.col("at") + F.col("begin")).alias("a"),
                                                         (F.col("at") + F.col("end")).alias("b"))).alias("spans")))
-    return own.join(written(spans, "spans"), "id", "left").mapInArrow(
-        lambda b: _cut(b, length, as_text), "id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, "
-        f"kept {'string' if as_text else 'binary'}"
-    ).withColumnRenamed("id", id_col)
+    found = rows.join(written(spans, "spans"), "id", "left").select("id", "text", "spans", *rows.columns[2:])
+    schema = ("id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, "
+              f"kept {'string' if as_text else 'binary'}")
+    kept = [f"{f.name} {f.dataType.simpleString()}" for f in rows.schema.fields[2:]]
+    cut = found.mapInArrow(lambda b: _cut(b, length, as_text), ", ".join([schema, *kept]))
+    return cut.select(F.col("id").alias(id_col), "n_bytes", "spans", "kept",
+                      *[F.col(f"_{k}").alias(c) for k, c in enumerate(keep)])

@@ -158,6 +158,8 @@ def classify(docs: DataFrame, model: LogisticRegressionModel | None, text_col: s
     """
     if model is None:
         return docs.withColumns({"unfit": F.lit(0.0), "kept": F.lit(True)})
-    scored = model.transform(features(docs, text_col))
+    # The row's own columns stay in a struct, where the model's can't clash with them.
+    rows = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("row"), F.col(text_col).alias("text"))
+    scored = model.transform(features(rows))
     return scored.withColumn("unfit", vector_to_array("probability")[1]).select(
-        *docs.columns, "unfit", (F.col("unfit") < limit).alias("kept"))
+        "row.*", "unfit", (F.col("unfit") < limit).alias("kept"))

@@ -12,6 +12,7 @@ import zlib
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
@@ -189,7 +190,7 @@ def test_repeated_sentences_stay_in_the_first_document(spark):
     shared = "One is here. Two is here. Three is here. Four is here."
     rows = [(1, "Alpha. " + shared), (2, shared + " Beta."), (3, "One is here. Gamma."), (4, None), (5, "")]
     found = {r.doc_id: r for r in without_repeated_sentences(
-        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+        spark.createDataFrame(rows, "doc_id bigint, text string"), length=20).collect()}
     assert found[1].text == rows[0][1] and found[2].text == "Beta." and found[3].text == rows[2][1]
     assert (found[2].n_sentences, found[2].n_removed) == (5, 4) and found[4].text is None and found[5].text == ""
 
@@ -199,10 +200,57 @@ def test_repeated_passages_of_few_sentences_go(spark):
     pair = "Two short ones. They go together. "
     rows = [(1, "Alpha. " + long + "Beta. " + pair), (2, "Gamma. " + long + "Delta. Beta. Epsilon."), (3, pair + "Zeta.")]
     found = {r.doc_id: r.text for r in without_repeated_sentences(
-        spark.createDataFrame(rows, "doc_id bigint, text string")).collect()}
+        spark.createDataFrame(rows, "doc_id bigint, text string"), length=25).collect()}
     assert found == {1: rows[0][1], 2: "Gamma. Delta. Beta. Epsilon.", 3: "Zeta."}
 
 
+def test_repeated_runs_equal_brute_force(spark):
+    rng = random.Random(12)
+    lines = [" ".join(rng.choices(WORDS, k=rng.randint(1, 30))) + "." for _ in range(25)]
+    rows = [(i, " ".join(rng.choices(lines, k=rng.randint(0, 12)))) for i in range(60)]
+    seen, expected = set(), {}
+    for doc_id, text in rows:
+        sentences = [s + "." for s in text.split(".") if s]
+        sizes, gone = [len("".join(s.split())) for s in sentences], set()
+        for i in range(len(sentences)):
+            end = next((k for k in range(i + 1, min(i + 8, len(sentences)) + 1) if sum(sizes[i:k]) >= 100), None)
+            if end:
+                run = tuple(s.strip() for s in sentences[i:end])
+                gone |= set(range(i, end)) if run in seen else set()
+                seen.add(run)
+        expected[doc_id] = len(gone)
+    found = without_repeated_sentences(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert {r.doc_id: r.n_removed for r in found} == expected
+
+
+def test_number_series_are_no_leaks(spark):
+    item = "Continue the series 3 10 17 24 31 38 45 52 59 66 73 80"
+    rows = [(1, " ".join(map(str, range(3200)))), (2, "Now: continue the series 5 9 13 17 21 25 29 33 37 41 45 49")]
+    found = leaks(spark.createDataFrame(rows, "doc_id bigint, text string"),
+                  spark.createDataFrame([(1, item)], "item_id bigint, text string")).collect()
+    assert [(r.doc_id, r.reworded) for r in found] == [(2, True)]
+
+
+PARAGRAPHS = "".join(f"<p>Paragraph {k} {'word ' * 40}end.</p>" for k in range(5))
+
+
+@pytest.mark.parametrize("page,first,last", [
+    (f'<div class="content no-sidebar"><article><h1>T</h1>{PARAGRAPHS}</article></div>', "T", None),
+    (f'<div class="site sticky-header">{PARAGRAPHS}</div><div class=menu>x y</div>', None, None),
+    (f'<article><div class="entry-header"><h1>Title</h1></div>{PARAGRAPHS}</article>', "Title", None),
+    (f'<p class="notice">We use it<p>{PARAGRAPHS}', None, None),
+    (f'<ul><li class="menu-item">Home<li class="menu-item">Shop</ul><div>{PARAGRAPHS}</div>', None, None),
+    (f'<div><div>{PARAGRAPHS}</div><div><p>A short end.</p></div></div>', None, "A short end."),
+    (f'<article>{PARAGRAPHS}<p>so <math><mi>x</mi><mo>=</mo><mn>2</mn></math> is<script>x</script> it.</p></article>',
+     None, "so x=2 is it."),
+    (f'<article>{PARAGRAPHS}</article><div class="comments"><article class="comment">{PARAGRAPHS * 3}</article></div>',
+     None, None),
+])
+def test_main_text_keeps_the_whole_article(page, first, last):
+    expected = [f"Paragraph {k} {'word ' * 40}end." for k in range(5)]
+    assert main_text(page).split("\n\n") == [*[first] * bool(first), *expected, *[last] * bool(last)]
+
+
 def test_main_text_leaves_furniture_out(spark):
     body = "<h1>Title</h1><p>First &amp; long   paragraph of the text.<br>More of it.<p>Second paragraph, also long."
     page = (f"<body><header>Site</header><nav><a href=x>Menu</a></nav><div class='cookie-notice'>We use cookies</div>"
@@ -279,6 +327,31 @@ def test_empty_tables(spark):
         assert result.count() == 0
 
 
+def test_classifier_keeps_columns_of_any_name(spark):
+    names = ["doc_id", "text", "counts", "features", "terms", "prediction", "row"]
+    docs = spark.createDataFrame([(i, f"some text {i}. " * 9, 1, "x", 2, 3, 4) for i in range(20)], names)
+    labels = spark.createDataFrame([(i, i % 2, 0) for i in range(20)], "doc_id bigint, quality int, toxic int")
+    kept = classify(docs, train(docs, labels)[0])
+    assert kept.columns == [*names, "unfit", "kept"] and kept.drop("unfit", "kept").exceptAll(docs).count() == 0
+
+
+def test_pipeline_gives_repeated_ids_to_one_row_each(spark):
+    rows = [(1, "a"), (1, "b"), (1, "b"), (2, "c"), (None, "d"), (None, "e")]
+    docs = written(spark.createDataFrame(rows, "doc_id bigint, text string"), "rows")
+    found = corpus_pipeline.with_ids(docs).collect()
+    assert sorted(r.text for r in found) == [t for _, t in rows] and len({r.doc_id for r in found}) == 6
+    assert {1, 2} <= {r.doc_id for r in found} and [r.text for r in found if r.doc_id == 2] == ["c"]
+
+
+def test_repeats_keep_every_row_and_column(spark):
+    long = "the same long passage of text in both of the documents, whatever else they hold. "
+    docs = spark.createDataFrame([(1, long, "x"), (1, long, "x"), (2, "new " + long, "y"), (None, long, "z")],
+                                 "doc_id bigint, text string, spans string").withColumn("n_chars", F.length("text").cast("long"))
+    found = corpus_pipeline.cut_repeats(spark, docs, "").collect()
+    assert sorted((r.doc_id or 0, r.text, r.spans, r.n_chars) for r in found) == [
+        (0, long, "z", len(long)), (1, long, "x", len(long)), (1, long, "x", len(long)), (2, "new ", "y", 4)]
+
+
 def test_pipeline_treats_documents_without_an_id_like_others(spark, workdir):
     rng = random.Random(6)
     item = "a farmer sells 12 red apples to the baker and then walks home with 30 coins in his old bag"
