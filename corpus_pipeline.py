@@ -2,7 +2,8 @@
 
 Each stage takes what its predecessor kept and returns documents with the same
 columns; the last one returns the pieces of the training windows.  Documents
-without an id get one in the first stage, so that no later stage loses them.
+without an id of their own get one in the first stage, so that no later stage
+loses or repeats them.
 """
 
 from __future__ import annotations
@@ -20,11 +21,16 @@ from paperlake.sources.tables import read_table
 
 
 def with_ids(docs: DataFrame) -> DataFrame:
-    """Give each row with a null id one of its own, above those of all other rows."""
-    most, missing = docs.agg(F.max("doc_id"), F.count_if(F.col("doc_id").isNull())).first()
-    if not missing:
+    """Give each row an id of its own: one row keeps an id that several have, and new ids are above all others."""
+    rows = docs.withColumn("_row", F.monotonically_increasing_id())
+    firsts = written(rows.groupBy("doc_id").agg(F.min("_row").alias("_first"), F.count("*").alias("n"))
+                     .where("n > 1 or doc_id is null").select("doc_id", "_first"), "repeated_ids")
+    if firsts.isEmpty():
         return docs
-    return docs.withColumn("doc_id", F.coalesce("doc_id", F.monotonically_increasing_id() + F.lit((most or 0) + 1)))
+    most = docs.agg(F.max("doc_id")).first()[0] or 0
+    own = F.col("doc_id").isNotNull() & (F.col("_first").isNull() | (F.col("_first") == F.col("_row")))
+    return rows.join(firsts, "doc_id", "left").withColumn(
+        "doc_id", F.when(own, F.col("doc_id")).otherwise(F.col("_row") + F.lit(most + 1))).select(*docs.columns)
 
 
 def drop_unfit(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -41,9 +47,12 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Cut passages that an earlier document holds; a document may end up empty."""
-    texts = without_repeated_bytes(docs, as_text=True).select("doc_id", F.col("kept").alias("text"))
-    return (docs.drop("text", "n_chars").join(texts, "doc_id")
-            .withColumn("n_chars", F.length("text").cast("long")).select(*docs.columns))
+    # In a struct, the other columns can't clash with those of the result.
+    others = F.struct(F.lit(None).alias("_"), *[c for c in docs.columns if c not in ("doc_id", "text", "n_chars")])
+    cut = without_repeated_bytes(docs.select("doc_id", "text", others.alias("others")), as_text=True, keep=["others"])
+    changed = {"doc_id": F.col("doc_id"), "text": F.col("kept").alias("text"),
+               "n_chars": F.length("kept").cast("long").alias("n_chars")}
+    return cut.select(*[changed.get(c, F.col("others")[c].alias(c)) for c in docs.columns])
 
 
 def drop_leaks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
