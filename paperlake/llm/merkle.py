@@ -37,9 +37,9 @@ def _parents(nodes: list[str]) -> list[str]:
     return [sha256("".join(nodes[i:i + 2]).encode()).hexdigest() for i in range(0, len(nodes), 2)]
 
 
-def _height(nodes: int) -> int:
+def _height(nodes: int, step: int) -> int:
     """Levels above this many nodes of a tree, up to the next stored one."""
-    return min((nodes - 1).bit_length(), LEVELS)
+    return min((nodes - 1).bit_length(), step)
 
 
 def _placed(rows: DataFrame, order: list[str], keep: list[str]) -> DataFrame:
@@ -61,47 +61,47 @@ def _placed(rows: DataFrame, order: list[str], keep: list[str]) -> DataFrame:
         "tree", (F.col("row") + F.col("shift")).alias("at"), "size", "digest", *keep)
 
 
-def _blocks(nodes: DataFrame, keep: list[str] = ()) -> DataFrame:
-    """The nodes of each aligned subtree, in order: at most two to the power of ``LEVELS``."""
-    return nodes.groupBy("tree", F.shiftright("at", LEVELS).alias("at")).agg(
+def _blocks(nodes: DataFrame, step: int, keep: list[str] = ()) -> DataFrame:
+    """The nodes of each aligned subtree, in order: at most two to the power of ``step``."""
+    return nodes.groupBy("tree", F.shiftright("at", step).alias("at")).agg(
         F.first("size").alias("size"), F.sort_array(F.collect_list(F.struct("at", "digest", *keep))).alias("nodes"))
 
 
-def _fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _fold(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         tops = []
         for nodes, size in zip(batch.column(3).to_pylist(), batch.column(2).to_pylist()):
-            for _ in range(_height(size)):
+            for _ in range(_height(size, step)):
                 nodes = _parents(nodes)
             tops.append(nodes[0])
-        sizes = [-(-n // (1 << LEVELS)) for n in batch.column(2).to_pylist()]
+        sizes = [-(-n // (1 << step)) for n in batch.column(2).to_pylist()]
         yield pa.RecordBatch.from_arrays([*batch.columns[:2], pa.array(sizes, pa.int64()), pa.array(tops, pa.string())],
                                          names=["tree", "at", "size", "digest"])
 
 
-def _stored_levels(leaves: DataFrame) -> list[DataFrame]:
-    """The leaves and every ``LEVELS``-th level above; the last one has a node for each tree."""
+def _stored_levels(leaves: DataFrame, step: int) -> list[DataFrame]:
+    """The leaves and every ``step``-th level above; the last one has a node for each tree."""
     levels, most = [leaves], leaves.agg(F.max("size")).first()[0] or 1
     while len(levels) == 1 or most > 1:
-        blocks = _blocks(levels[-1]).withColumn("nodes", F.col("nodes.digest"))
-        levels.append(written(blocks.mapInArrow(_fold, "tree string, at bigint, size bigint, digest string"), "nodes"))
-        most = -(-most // (1 << LEVELS))
+        blocks = _blocks(levels[-1], step).withColumn("nodes", F.col("nodes.digest"))
+        levels.append(written(blocks.mapInArrow(lambda b: _fold(b, step), "tree string, at bigint, size bigint, digest string"), "nodes"))
+        most = -(-most // (1 << step))
     return levels
 
 
-def _siblings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _siblings(batches: Iterator[pa.RecordBatch], step: int) -> Iterator[pa.RecordBatch]:
     """The steps from every node of a subtree to the root; ``above`` holds those from the subtree's top."""
     for batch in batches:
         for k in range(batch.num_rows):
             row = batch.slice(k, 1)
             nodes, above = row.column(1).flatten().field("digest").to_pylist(), row.column(4).to_pylist()[0]
             steps, level = [], nodes
-            for _ in range(_height(row.column(3)[0].as_py())):
+            for _ in range(_height(row.column(3)[0].as_py(), step)):
                 steps.append([(level[i - 1], "") if i % 2 else ("", level[i + 1] if i + 1 < len(level) else "")
                               for i in range(len(level))])
                 level = _parents(level)
             ways = [s for i in range(len(nodes)) for s in (
-                *(step[i >> j] for j, step in enumerate(steps)), *((s["before"], s["after"]) for s in above))]
+                *(sides[i >> j] for j, sides in enumerate(steps)), *((s["before"], s["after"]) for s in above))]
             length = len(steps) + len(above)
             pairs = pa.StructArray.from_arrays([pa.array([s[k] for s in ways], pa.string()) for k in (0, 1)],
                                                names=["before", "after"])
@@ -112,14 +112,14 @@ def _siblings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["tree", "nodes", "subroot", "paths"])
 
 
-def _paths(levels: list[DataFrame], tops: DataFrame, keep: list[str]) -> DataFrame:
+def _paths(levels: list[DataFrame], tops: DataFrame, step: int, keep: list[str]) -> DataFrame:
     """Extend the paths of the trees' tops down to their leaves."""
     for k in range(len(levels) - 2, -1, -1):
-        blocks = _blocks(levels[k], keep if k == 0 else [])
+        blocks = _blocks(levels[k], step, keep if k == 0 else [])
         rows = blocks.join(tops.withColumnRenamed("path", "above"), ["tree", "at"]).select(
             "tree", "nodes", "subroot", "size", "above")
         nodes = rows.schema["nodes"].dataType.simpleString()
-        found = rows.mapInArrow(_siblings, f"tree string, nodes {nodes}, subroot string, "
+        found = rows.mapInArrow(lambda b: _siblings(b, step), f"tree string, nodes {nodes}, subroot string, "
                                            "paths array<array<struct<before: string, after: string>>>")
         tops = found.select("tree", "subroot", F.explode(F.arrays_zip("nodes", "paths")).alias("x")).select(
             "tree", "subroot", "x.nodes.*", F.col("x.paths").alias("path"))
@@ -127,13 +127,15 @@ def _paths(levels: list[DataFrame], tops: DataFrame, keep: list[str]) -> DataFra
 
 
 def membership_proofs(rows: DataFrame, group_col: str, order_col: str, digest_col: str,
-                      keep: list[str] = ()) -> DataFrame:
+                      keep: list[str] = (), levels: int = LEVELS) -> DataFrame:
     """Build the manifest of ``rows``; returns ``digest_col, subroot, root, path`` and the columns ``keep``.
 
     ``path`` leads from a row's digest to the root.  Each step is ``(before,
     after)``, the sibling on either side, or empty text: the next digest is the
     SHA-256 of ``before``, the current one and ``after``, all in hexadecimal.
 
+    Every ``levels``-th level of a tree is stored.
+
     Groups follow each other by their UTF-8 bytes, a null group first.  Rows of a
     group are ordered by ``order_col``, nulls first, and equal ones by their
     digest, so repeated rows are leaves of their own.  A group's only row is its
@@ -145,16 +147,16 @@ def membership_proofs(rows: DataFrame, group_col: str, order_col: str, digest_co
     own = rows.select(tree.alias("tree"), F.col(order_col).alias("_order"), F.col(digest_col).alias("digest"),
                       *[F.col(c).alias(f"_{k}") for k, c in enumerate(keep)])
     kept = [f"_{k}" for k in range(len(keep))]
-    levels = _stored_levels(_placed(own, ["_order"], kept))
-    subroots = levels[-1].select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest")
-    upper = _stored_levels(_placed(subroots, ["group"], ["group"]))
+    nodes = _stored_levels(_placed(own, ["_order"], kept), levels)
+    subroots = nodes[-1].select(F.lit("").alias("tree"), F.col("tree").alias("group"), "digest")
+    upper = _stored_levels(_placed(subroots, ["group"], ["group"]), levels)
     root = upper[-1].first()
     no_steps = F.array().cast("array<struct<before: string, after: string>>")
     tops = _paths(upper, upper[-1].select("tree", "at", F.lit(None).cast("string").alias("subroot"),
-                                          no_steps.alias("path")), ["group"])
+                                          no_steps.alias("path")), levels, ["group"])
     tops = tops.select(F.col("group").alias("tree"), F.lit(0).cast("bigint").alias("at"),
                        F.col("digest").alias("subroot"), "path")
-    return _paths(levels, tops, kept).select(
+    return _paths(nodes, tops, levels, kept).select(
         *[F.col(k).alias(c) for k, c in zip(kept, keep)], F.col("digest").alias(digest_col), "subroot",
         F.lit(root and root["digest"]).cast("string").alias("root"), "path")
 

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from paperlake.llm.store import written
+from paperlake.llm.store import remove, save, written
 from paperlake.llm.words import mix, text_bytes
 
 LENGTH = 50
@@ -243,9 +243,10 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     own = rows.where("id is not null").select("id", "text")
     keys = own.mapInArrow(lambda b: _keys(b, length), "id bigint, key bigint").repartition("key")
     shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
-    wanted = written(keys.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys")), "shared_keys")
-    segments = written(own.join(wanted, "id").mapInArrow(
+    wanted = save(keys.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys")), "shared_keys")
+    segments = written(own.join(docs.sparkSession.read.parquet(wanted), "id").mapInArrow(
         lambda b: _segments(b, length), "id bigint, key bigint, digest bigint, at bigint, part binary"), "segments")
+    remove(wanted)
     distinct = (segments.where("part is not null").select("key", "digest", "part", "id")
                 .repartition("key").sortWithinPartitions("key"))
     owners = distinct.mapInArrow(

@@ -4,24 +4,35 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from paperlake.files import filesystem
 from paperlake.session import scratch_path
 
 # Makes Spark delete a query's shuffle files when it ends.
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once and return a DataFrame that reads it back.
-
-    This cuts the lineage at a table that every executor can read, so that a
-    lost executor costs its running tasks only.  The shuffle files behind the
-    table aren't needed any more and go at once.
-    """
+def save(df: DataFrame, name: str) -> str:
+    """Write ``df`` as a new table and return its path; the shuffle files behind it go at once."""
     path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
     before = conf.get(_CLEANUP, None)
     conf.set(_CLEANUP, "true")
     try:
-        df.write.parquet(path)
+        df.select("*").write.parquet(path)  # a new DataFrame, as the setting counts when it is made
     finally:
         conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    return path
+
+
+def remove(path: str) -> None:
+    """Delete a table that :func:`save` wrote and nothing reads any more."""
+    store, inner = filesystem(path)
+    store.delete_dir(inner)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once and return a DataFrame that reads it back.
+
+    This cuts the lineage at a table that every executor can read, so that a
+    lost executor costs its running tasks only.
+    """
+    return df.sparkSession.read.schema(df.schema).parquet(save(df, name))
