@@ -249,9 +249,9 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     remove(wanted)
     distinct = (segments.where("part is not null").select("key", "digest", "part", "id")
                 .repartition("key").sortWithinPartitions("key"))
-    owners = distinct.mapInArrow(
+    owners = written(distinct.mapInArrow(
         lambda b: _search(b, length),
-        "digest bigint, runs array<struct<begin: bigint, end: bigint, owner: bigint>>")
+        "digest bigint, runs array<struct<begin: bigint, end: bigint, owner: bigint>>"), "owners")
     spans = (segments.where("at is not null").select("id", "at", "digest").join(owners, "digest")
              .select("id", "at", F.inline("runs")).where("owner < id")
              .groupBy("id").agg(F.collect_list(F.struct((F.col("at") + F.col("begin")).alias("a"),
