@@ -245,7 +245,7 @@ def without_repeated_bytes(docs: DataFrame, id_col: str = "doc_id", text_col: st
     shared = keys.groupBy("key").agg(F.min("id").alias("a"), F.max("id").alias("b")).where("a < b").select("key")
     wanted = save(keys.join(shared, "key").groupBy("id").agg(F.collect_set("key").alias("keys")), "shared_keys")
     segments = written(own.join(docs.sparkSession.read.parquet(wanted), "id").mapInArrow(
-        lambda b: _segments(b, length), "id bigint, key bigint, digest bigint, at bigint, part binary"), "segments")
+        lambda b: _segments(b, length), "id bigint, key bigint, digest bigint, at bigint, part binary"), "segments", "zstd")
     remove(wanted)
     distinct = (segments.where("part is not null").select("key", "digest", "part", "id")
                 .repartition("key").sortWithinPartitions("key"))

@@ -11,13 +11,13 @@ from paperlake.session import scratch_path
 _CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def save(df: DataFrame, name: str) -> str:
+def save(df: DataFrame, name: str, codec: str = "snappy") -> str:
     """Write ``df`` as a new table and return its path; the shuffle files behind it go at once."""
     path, conf = scratch_path(df.sparkSession, name), df.sparkSession.conf
     before = conf.get(_CLEANUP, None)
     conf.set(_CLEANUP, "true")
     try:
-        df.select("*").write.parquet(path)  # a new DataFrame, as the setting counts when it is made
+        df.select("*").write.parquet(path, compression=codec)  # a new DataFrame, as the setting counts when it is made
     finally:
         conf.unset(_CLEANUP) if before is None else conf.set(_CLEANUP, before)
     return path
@@ -29,10 +29,10 @@ def remove(path: str) -> None:
     store.delete_dir(inner)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+def written(df: DataFrame, name: str, codec: str = "snappy") -> DataFrame:
     """Write ``df`` once and return a DataFrame that reads it back.
 
     This cuts the lineage at a table that every executor can read, so that a
     lost executor costs its running tasks only.
     """
-    return df.sparkSession.read.schema(df.schema).parquet(save(df, name))
+    return df.sparkSession.read.schema(df.schema).parquet(save(df, name, codec))
