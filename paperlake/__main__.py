@@ -16,7 +16,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from paperlake.plans import events, ingest, listing, similarity, streams, text_corpus
+from paperlake.plans import audit, events, ingest, listing, similarity, streams, text_corpus
 from paperlake.session import build_session
 
 JOBS = {
@@ -34,6 +34,8 @@ JOBS = {
     "fit_vocabulary": text_corpus.fit_vocabulary_job,
     "corpus_stats": text_corpus.corpus_stats,
     "month_volume": text_corpus.month_volume,
+    "rising_terms": text_corpus.rising_terms,
+    "ingest_audit": audit.ingest_audit,
     "untar_archives": ingest.untar_archives,
     "pdf_to_text_files": ingest.pdf_to_text_files,
     "archives_to_features": ingest.archives_to_features,

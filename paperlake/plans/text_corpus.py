@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paperlake.functions.text import (LIGATURE_CLASS, QUOTE_CLASS, clean_text, count_matches,
                                       expand_ligatures, strip_quotes)
 from paperlake.operators import features as feat
+from paperlake.operators import trends
 from paperlake.operators.sketches import heavy_hitters
 from paperlake.plans.config import TEXT_ROOT, setting
 from paperlake.session import materialize, scratch_path
@@ -392,6 +393,13 @@ def month_volume(spark: SparkSession, data_dir: str) -> DataFrame:
                  F.sum(F.when(F.col("is_doc"), F.size("words")).otherwise(0)).cast("long").alias("tokens")))
 
 
+def rising_terms(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ten terms of each month that its papers use more than all earlier ones."""
+    files = text_files(spark, data_dir)
+    docs = files.where(is_document("path", "length", setting(spark, TEXT_ROOT)))
+    return trends.rising_terms(feat.tokenize(spread(docs.select("month", clean_text("content").alias("content")))))
+
+
 def distinct_terms_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
     """HyperLogLog++ estimate (1% relative standard error) of distinct terms."""
     toks = corpus_tokens(spark, data_dir)
