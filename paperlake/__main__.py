@@ -28,6 +28,8 @@ JOBS = {
     "curated_tfidf": text_corpus.curated_tfidf,
     "search_documents": similarity.search_documents,
     "cluster_documents": similarity.cluster_documents,
+    "classify_documents": similarity.classify_documents,
+    "dense_features": similarity.dense_features,
     "tfidf_cleaned": text_corpus.tfidf_cleaned,
     "apply_idf": text_corpus.apply_idf_job,
     "fit_idf": text_corpus.fit_idf_job,
