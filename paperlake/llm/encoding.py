@@ -4,7 +4,8 @@ Byte-level BPE never merges across the places where its splitting pattern
 cuts, and that pattern always cuts before the last white-space character in
 front of a word and between a word and common punctuation.  So a text's ids are
 those of its chunks in order, and the ids of a chunk that was seen before come
-from a bounded cache.
+from a bounded cache.  Texts that spell out a token of the file, such as its
+end-of-text mark, are encoded in one piece instead.
 """
 
 from __future__ import annotations
@@ -36,14 +37,15 @@ def tokenizer_path(path: str | None = None) -> str:
 class TextEncoder(dict):
     """Token ids of texts as little-endian unsigned 32-bit integers.
 
-    Special tokens written out in a text are ordinary text.  The mapping
-    itself is the cache of chunks.
+    They equal those of the library's own call for the whole text, so a special
+    token that a text spells out gets its id.  The mapping itself is the cache
+    of chunks.
     """
 
     def __init__(self, path: str):
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.model = self.tokenizer.model
 
     def __missing__(self, chunk: str) -> bytes:
@@ -60,7 +62,10 @@ class TextEncoder(dict):
         """The ids of one text; null counts as empty."""
         if len(self) > _CACHED_CHUNKS:
             self.clear()
-        return b"".join([self[c] for c in _CHUNKS.findall(text or "")])
+        text = text or ""
+        if any(token in text for token in self.added):
+            return array("I", self.tokenizer.encode(text, add_special_tokens=False).ids).tobytes()
+        return b"".join([self[c] for c in _CHUNKS.findall(text)])
 
 
 @lru_cache(maxsize=2)

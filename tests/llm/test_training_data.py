@@ -109,9 +109,8 @@ def test_repeated_bytes_equal_brute_force(docs):
 
 def test_encoder_equals_the_tokenizer():
     whole = Tokenizer.from_file(tokenizer_path())
-    whole.encode_special_tokens = True
     encoder = TextEncoder(tokenizer_path())
-    odd = ["it's  x_y, 12,5% x²y. ½! 一二。 é, €", " \n\n a\t b c \x1c '", "<|endoftext|> a,b .", "١, Ⅻ; i̇, _a"]
+    odd = ["it's  x_y, 12,5% x²y. ½! 一二。 é, €", " \n\n a\t b c \x1c '", "<|endoftext|> a,b .", "a  <|endoftext|>b<|endoftext|", "١, Ⅻ; i̇, _a"]
     for text in odd + [r[1] for r in corpus() if r[1]]:
         assert np.frombuffer(encoder.encode(text), "<u4").tolist() == whole.encode(text, add_special_tokens=False).ids
 
