@@ -10,14 +10,13 @@ from pyspark.sql import functions as F
 from paperlake.operators import features as feat
 from paperlake.operators.learning import coordinates, fit_classes, held_out_predictions, main_directions
 from paperlake.operators.similarity import clusters, most_similar
-from paperlake.plans.text_corpus import shared_documents
 from paperlake.session import materialize, scratch_path
-from paperlake.sources.tables import read_table
+from paperlake.sources.tables import read_table, spread
 
 
 def weighted_documents(spark: SparkSession, data_dir: str, *others: str) -> tuple[DataFrame, IDFModel]:
     """``(doc_id, *others, features)`` of all documents with a text, stored once, and the model that weighs them."""
-    texts = read_table(spark, data_dir, "documents").where("text is not null") if others else shared_documents(spark, data_dir)
+    texts = spread(read_table(spark, data_dir, "documents").where("text is not null").select("doc_id", *others, "text"))
     docs = feat.hash_terms(feat.tokenize(texts, "text")).select("doc_id", *others, "rawFeatures")
     counted, weighed = scratch_path(spark, "document-counts"), scratch_path(spark, "document-weights")
     docs.write.parquet(counted)
