@@ -1,58 +1,42 @@
-"""Elias-Fano coding of sorted integers, read from memory-mapped files.
+"""Elias-Fano coding of rising integers, read by index from memory-mapped files.
 
-The low 16 bits of each value are stored as they are.  The rest are written in
-unary: a one for each value, and a zero after the last value of each prefix.
+The low bits of each value are stored as they are, in whole bytes, and none of
+them where neighbours lie close together.  The rest are written in unary: a one
+for each value, and a zero for each step of the prefix.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-_LOW = 16
-
 
 def encode(values: np.ndarray) -> dict[str, np.ndarray]:
-    """``low``, ``high`` and ``zeros`` (zeros before each 64-bit word) of sorted values."""
-    prefix = (values >> np.uint64(_LOW)).astype(np.int64)
-    size = int(prefix[-1]) + len(values) + 2 if len(values) else 1
-    bits = np.zeros(-(-size // 64) * 64, bool)
-    bits[prefix + np.arange(len(values))] = True
-    high = np.packbits(bits, bitorder="little").view("<u8")
-    zeros = np.cumsum(np.concatenate([[0], 64 - np.bitwise_count(high).astype(np.int64)]))
-    return {"low": (values & np.uint64(0xFFFF)).astype("<u2"), "high": high, "zeros": zeros.astype("<i8")}
-
-
-def _after_zeros(code: dict[str, np.ndarray], count: np.ndarray) -> np.ndarray:
-    """How many values come before the zero number ``count`` (from one); 0 for none."""
-    word = np.clip(np.searchsorted(code["zeros"], count, "left") - 1, 0, len(code["high"]) - 1)
-    left = count - code["zeros"][word]
-    bits = code["high"][word].copy()
-    at = np.zeros(len(count), np.int64)
+    """``low``, ``high`` and ``ones`` (ones before each 64-bit word) of values that never fall."""
+    gap = int(values[-1]) / len(values) if len(values) else 0
+    kind = None if gap < 16 else np.dtype("u1") if gap < 4096 else np.dtype("<u2")
+    bits = 8 * kind.itemsize if kind else 0
+    prefix = values.astype(np.int64) >> bits
+    size = int(prefix[-1]) + len(values) if len(values) else 1
+    flags = np.zeros(-(-size // 64) * 64, bool)
+    flags[prefix + np.arange(len(values))] = True
+    high = np.packbits(flags, bitorder="little").view("<u8")
+    ones = np.cumsum(np.concatenate([[0], np.bitwise_count(high).astype(np.int64)]))
+    low = (values.astype(np.int64) & ((1 << bits) - 1)).astype(kind) if kind else np.zeros(0, np.uint8)
+    return {"low": low, "high": high, "ones": ones.astype("<i8")}
+
+
+def at(code: dict[str, np.ndarray], index: np.ndarray) -> np.ndarray:
+    """The values at the given places."""
+    word = np.searchsorted(code["ones"], index, "right") - 1
+    left = index - code["ones"][word]
+    bits = code["high"][word]
+    place = word * 64 - index
     for width in (32, 16, 8, 4, 2, 1):
         part = bits & np.uint64((1 << width) - 1)
-        empty = width - np.bitwise_count(part).astype(np.int64)
-        on = left > empty
-        left -= np.where(on, empty, 0)
-        at += np.where(on, width, 0)
+        ones = np.bitwise_count(part).astype(np.int64)
+        on = left >= ones
+        left -= np.where(on, ones, 0)
+        place += np.where(on, width, 0)
         bits = np.where(on, bits >> np.uint64(width), part)
-    return np.where(count > 0, word * 64 + at + 1 - count, 0)
-
-
-def find(code: dict[str, np.ndarray], values: np.ndarray) -> np.ndarray:
-    """The index of each value, or -1 where it isn't stored."""
-    low, n = code["low"], len(code["low"])
-    if not n or not len(values):
-        return np.full(len(values), -1, np.int64)
-    prefix = (values >> np.uint64(_LOW)).astype(np.int64)
-    last = int(code["zeros"][-1])
-    begin = np.where(prefix <= last, _after_zeros(code, np.minimum(prefix, last)), n)
-    end = np.where(prefix < last, _after_zeros(code, np.minimum(prefix + 1, last)), n)
-    wanted = (values & np.uint64(0xFFFF)).astype(np.int64)
-    stop = end.copy()
-    while (begin < end).any():
-        middle = (begin + end) >> 1
-        less = (begin < end) & (low[np.minimum(middle, n - 1)] < wanted)
-        end = np.where((begin < end) & ~less, middle, end)
-        begin = np.where(less, middle + 1, begin)
-    found = (begin < stop) & (low[np.minimum(begin, n - 1)] == wanted)
-    return np.where(found, begin, -1)
+    low = code["low"]
+    return (place << 8 * low.itemsize) + low[index] if len(low) else place

@@ -1,36 +1,41 @@
-"""A bigram language model in an Elias-Fano trie, trained and applied with Spark.
-
-The first level holds every word of the training texts: its 64-bit hash in
-sorted order and its count.  The second holds the successors of each word as
-one rising sequence (``context * words + successor``, both by rank in the first
-level) in Elias-Fano code, with quantised discounted probabilities and the
-quantised back-off weight of each context.  Both levels are files of many shards, cut by
-ranges of hashes and of contexts, in a shared folder; tasks map them into
-memory and look up a batch of texts at a time.
+"""A trigram language model in Elias-Fano tries, trained and applied with Spark.
+
+The words of the training texts are ranked by their 64-bit hash.  Every pair of
+neighbouring words belongs to one of many tries, chosen by a hash of the pair,
+so that the pairs of a frequent word are spread over all of them.  A trie has
+three levels: words, the words that follow each of them, and the words that
+follow each such pair.  Rising pointers in Elias-Fano code tell where a node's
+successors begin and end on the next level, and only that range is searched.
+Probabilities and back-off weights are stored as one byte each.
+
+All levels are NumPy files in a shared folder; tasks map them into memory and
+look up a batch of texts at a time.
 """
 
 from __future__ import annotations
 
 import io
 import uuid
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from paperlake.files import filesystem
 from paperlake.llm import elias_fano
 from paperlake.llm.store import written
-from paperlake.llm.words import word_hashes
+from paperlake.llm.words import mix, word_hashes
 from paperlake.session import scratch_path
 
 # Stands for the end of a text, and so also for what comes before its first word.
 END = np.uint64(0x8000000000000001)
 DISCOUNT = 0.75
 _STEPS = 16.0  # quantised log10 values are sixteenths, from 0 down to -15.9
+_RESTORED = 10.0 ** (np.arange(256) / -_STEPS)
+_TRIE_TOKENS = 2_000_000  # training tokens for each trie, which one task sorts in memory
 
 
 def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -61,96 +66,157 @@ def _load(name: str, keys: list[str]) -> dict[str, np.ndarray]:
     """Arrays of a shard, mapped where the folder is a local or mounted one."""
     store, base = filesystem(name)
     if isinstance(store, fs.LocalFileSystem):
-        return {k: np.load(f"{base}.{k}", mmap_mode="r") for k in keys}
+        return {k: np.asarray(np.load(f"{base}.{k}", mmap_mode="r")) for k in keys}
     return {k: np.load(io.BytesIO(store.open_input_stream(f"{base}.{k}").readall())) for k in keys}
 
 
-class _Words:
-    """The first level: ranks, counts and back-off weights by hash."""
+class _Counts:
+    """Sorted keys with their counts, in shards cut by ranges of keys."""
 
     def __init__(self, shards: list[dict]):
         self.begins = np.array([s["first"] for s in shards], np.int64)
-        self.bases = [s["base"] for s in shards]
+        self.bases = np.array([s["base"] for s in shards], np.int64)
         self.shards = [_load(s["file"], ["keys", "counts"]) for s in shards]
 
-    def ranks(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Rank (-1 if unknown) and count of each hash; ``hashes`` must be sorted."""
-        ranks, counts = np.full(len(hashes), -1, np.int64), np.zeros(len(hashes), np.int64)
-        cuts = np.searchsorted(hashes, self.begins).tolist() + [len(hashes)]
+    def find(self, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Rank (-1 if unknown) and count of each key; ``keys`` must be sorted."""
+        ranks, counts = np.full(len(keys), -1, np.int64), np.zeros(len(keys), np.int64)
+        cuts = np.searchsorted(keys, self.begins).tolist() + [len(keys)]
         for shard, base, a, b in zip(self.shards, self.bases, cuts, cuts[1:]):
             if a < b:
-                at = np.minimum(np.searchsorted(shard["keys"], hashes[a:b]), len(shard["keys"]) - 1)
-                known = shard["keys"][at] == hashes[a:b]
+                at = np.minimum(np.searchsorted(shard["keys"], keys[a:b]), len(shard["keys"]) - 1)
+                known = shard["keys"][at] == keys[a:b]
                 ranks[a:b] = np.where(known, at + base, -1)
                 counts[a:b] = np.where(known, shard["counts"][at], 0)
         return ranks, counts
 
+    def at(self, ranks: np.ndarray) -> np.ndarray:
+        """Counts by rank; ``ranks`` must be sorted."""
+        cuts = np.searchsorted(ranks, self.bases).tolist() + [len(ranks)]
+        found = [shard["counts"][ranks[a:b] - base]
+                 for shard, base, a, b in zip(self.shards, self.bases, cuts, cuts[1:])]
+        return np.concatenate(found) if found else np.zeros(0, np.int64)
 
-def _ranked(words: _Words, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    unique, back = np.unique(tokens.view(np.int64), return_inverse=True)
-    ranks, counts = words.ranks(unique)
-    return ranks[back], counts[back]
 
+def _padded(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """Tokens with one more end before each text, and where each text begins."""
+    tokens, first = _tokens(texts)
+    return np.insert(tokens, first[:-1], END), first + np.arange(len(first))
+
+
+def _neighbours(ranks: np.ndarray, first: np.ndarray, edge: int) -> tuple[np.ndarray, np.ndarray]:
+    """The ranks before and after each token; ``edge`` stands outside of a text."""
+    before, after = np.roll(ranks, 1), np.roll(ranks, -1)
+    before[first[:-1]] = edge
+    after[first[1:] - 1] = edge
+    return before, after
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        keys, counts = np.unique(_tokens(batch.column(0))[0].view(np.int64), return_counts=True)
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "n"])
 
+def _trie_of(pairs: np.ndarray, tries: int) -> np.ndarray:
+    return (mix(pairs.view(np.uint64)) % np.uint64(tries)).astype(np.int64)
 
-def _count_pairs(batches: Iterator[pa.RecordBatch], shards: list[dict], size: int) -> Iterator[pa.RecordBatch]:
-    words = _Words(shards)
+
+def _summed(pairs: np.ndarray, after: np.ndarray, counts: np.ndarray, edge: int) -> tuple[np.ndarray, ...]:
+    """Distinct ``(pair, next word)`` in order, with the sums of their counts."""
+    unique, place = np.unique(pairs, return_inverse=True)
+    keys = place * (edge + 1) + after
+    order = np.argsort(keys)
+    keys = keys[order]
+    at = np.flatnonzero(np.concatenate([[True], keys[1:] != keys[:-1]]))
+    place, after = np.divmod(keys[at], edge + 1)
+    return unique[place], after, np.add.reduceat(counts[order], at)
+
+
+def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        if not batch.num_rows:
-            continue
-        tokens, _ = _tokens(batch.column(0))
-        ranks, _ = _ranked(words, tokens)
-        end, _ = words.ranks(np.array([END]).view(np.int64))
-        keys, counts = np.unique(np.concatenate([end, ranks[:-1]]) * size + ranks, return_counts=True)
+        keys, counts = np.unique(_tokens(batch.column(0))[0].view(np.int64), return_counts=True)
         yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(counts)], names=["key", "n"])
 
 
-def _gathered(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
-    found = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches]
-    return tuple(np.concatenate(x) for x in zip(*found)) if found else (np.zeros(0, np.int64),) * 2
+def _packed(arrays: list[np.ndarray]) -> bytes:
+    batch = pa.RecordBatch.from_arrays([pa.array(x) for x in arrays], names=["pair", "after", "n"])
+    out = pa.BufferOutputStream()
+    with pa.ipc.new_stream(out, batch.schema, options=pa.ipc.IpcWriteOptions(compression="zstd")) as writer:
+        writer.write_batch(batch)
+    return out.getvalue().to_pybytes()
 
 
-def _write_words(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
-    keys, counts = _gathered(batches)
-    if len(keys):
+def _count_triples(batches: Iterator[pa.RecordBatch], shards: list[dict], edge: int,
+                   tries: int) -> Iterator[pa.RecordBatch]:
+    """One row for each trie and some texts: their word triples with counts, packed."""
+    words = _Counts(shards)
+    for whole in batches:
+        for batch in _parts(whole):
+            tokens, first = _padded(batch.column(0))
+            unique, back = np.unique(tokens.view(np.int64), return_inverse=True)
+            ranks = words.find(unique)[0][back]
+            before, after = _neighbours(ranks, first, edge)
+            found = _summed(before * (edge + 1) + ranks, after, np.ones(len(ranks), np.int64), edge)
+            trie = _trie_of(found[0], tries)
+            order = np.argsort(trie, kind="stable")
+            numbers, at = np.unique(trie[order], return_index=True)
+            rows = [_packed([x[chosen] for x in found]) for chosen in np.split(order, at[1:])]
+            yield pa.RecordBatch.from_arrays([pa.array(numbers), pa.array(rows, pa.binary())], names=["trie", "triples"])
+
+
+def _write_counts(batches: Iterator[pa.RecordBatch], folder: str) -> Iterator[pa.RecordBatch]:
+    found = [(b.column(0).to_numpy(), b.column(1).to_numpy()) for b in batches if b.num_rows]
+    if found:
+        keys, counts = (np.concatenate(x) for x in zip(*found))
         yield pa.RecordBatch.from_pylist([{"file": _save(folder, {"keys": keys, "counts": counts}),
                                            "first": int(keys[0]), "size": len(keys), "total": int(counts.sum())}])
 
 
-def _restored(codes: np.ndarray) -> np.ndarray:
-    return 10.0 ** (codes.astype(float) / -_STEPS)
+def _quantised(shares: np.ndarray) -> np.ndarray:
+    return np.clip(np.rint(-_STEPS * np.log10(shares)), 0, 255).astype(np.uint8)
 
 
-def _quantised(log10: np.ndarray) -> np.ndarray:
-    return np.clip(np.rint(-log10 * _STEPS), 0, 255).astype(np.uint8)
+def _coded(name: str, values: np.ndarray) -> dict[str, np.ndarray]:
+    return {f"{name}_{key}": part for key, part in elias_fano.encode(values).items()}
 
 
-def _write_pairs(batches: Iterator[pa.RecordBatch], folder: str, size: int) -> Iterator[pa.RecordBatch]:
-    """One shard of successors; all pairs of a context are in one shard."""
-    keys, counts = _gathered(batches)
-    if not len(keys):
+_CODE = ["low", "high", "ones"]
+_TRIE = ["words", "seconds", "shares", "weights", "thirds", "third_shares",
+         *(f"{name}_{key}" for name in ("second_starts", "third_starts") for key in _CODE)]
+
+
+def _write_trie(batches: Iterator[pa.RecordBatch], folder: str, shards: list[dict], edge: int) -> Iterator[pa.RecordBatch]:
+    """Store one trie; returns its file, and how many successors it holds of each word."""
+    rows = [(number, pa.ipc.open_stream(triples.as_buffer()).read_all())
+            for b in batches for number, triples in zip(b.column(0).to_pylist(), b.column(1))]
+    if not rows:
         return
-    contexts, at, kinds = np.unique(keys // size, return_index=True, return_counts=True)
-    totals = np.add.reduceat(counts, at)
-    share = (counts - DISCOUNT) / np.repeat(totals, kinds)
-    arrays = {"contexts": contexts, "weights": _quantised(np.log10(DISCOUNT * kinds / totals)),
-              "shares": _quantised(np.log10(share))}
-    arrays |= elias_fano.encode((keys - contexts[0] * size).astype(np.uint64))
-    yield pa.RecordBatch.from_pylist([{"file": _save(folder, arrays), "first": int(contexts[0]), "size": len(keys),
-                                       "total": int(counts.sum())}])
+    pairs, after, counts = _summed(*(np.concatenate([t[name].to_numpy() for _, t in rows])
+                                     for name in ("pair", "after", "n")), edge)
+    nodes, at = np.unique(pairs, return_index=True)
+    inside = after < edge
+    followed = np.add.reduceat(np.where(inside, counts, 0), at)
+    kinds = np.add.reduceat(inside.astype(np.int64), at)
+    before, seconds = np.divmod(nodes, edge + 1)
+    words, begins, spread = np.unique(before, return_index=True, return_counts=True)
+    inner = words < edge  # the outside of a text is a context, but has no probabilities
+    totals = np.ones(len(words), np.int64)
+    totals[inner] = _Counts(shards).at(words[inner])
+    rank = np.min_scalar_type(edge)
+    trie = {"words": words, "seconds": seconds.astype(rank), "thirds": after[inside].astype(rank),
+            "shares": _quantised((np.add.reduceat(counts, at) - DISCOUNT) / np.repeat(totals, spread)),
+            "weights": _quantised(np.where(kinds > 0, DISCOUNT * kinds / np.maximum(followed, 1), 1.0)),
+            "third_shares": _quantised((counts - DISCOUNT)[inside] / np.repeat(followed, kinds))}
+    trie |= _coded("second_starts", np.append(begins, len(nodes)))
+    trie |= _coded("third_starts", np.concatenate([[0], np.cumsum(kinds)]))
+    yield pa.RecordBatch.from_arrays(
+        [pa.array([_save(folder, trie)] + [None] * len(words[inner]), pa.string()),
+         pa.array(np.concatenate([[rows[0][0]], words[inner]])), pa.array(np.concatenate([[0], spread[inner]]))],
+        names=["file", "key", "n"])
 
 
 _SHARD = "file string, first bigint, size bigint, total bigint"
 
 
-def _shards(counts: DataFrame, order: Column, write: Callable, name: str) -> list[dict]:
-    """Write sorted ranges as files; returns one entry per file in order."""
-    files = written(counts.repartitionByRange(order).sortWithinPartitions("key").mapInArrow(write, _SHARD), name)
+def _shards(counts: DataFrame, folder: str, name: str) -> list[dict]:
+    """Write sorted ranges of ``(key, n)`` as files; returns one entry per file in order."""
+    files = written(counts.repartitionByRange("key").sortWithinPartitions("key")
+                    .mapInArrow(lambda b: _write_counts(b, folder), _SHARD), name)
     found = [r.asDict() for r in files.orderBy("first").collect()]
     base = 0
     for shard in found:
@@ -162,9 +228,10 @@ def _shards(counts: DataFrame, order: Column, write: Callable, name: str) -> lis
 def train(texts: DataFrame, text_col: str = "text") -> dict:
     """Fit the model on a column of texts; returns the list of its files.
 
-    Counts are summed by Spark from the counts of every batch.  Smoothing is
-    absolute discounting, with add-one unigrams below.  Null and empty texts
-    are an end each.
+    Smoothing is absolute discounting from word triples to pairs to add-one
+    single words.  Every text counts, whole.  Triples are counted for each batch
+    before they are shuffled, so a task gets a frequent pair once per batch and
+    next word.  Null and empty texts are an end each.
     """
     spark = texts.sparkSession
     folder = scratch_path(spark, "language-model")
@@ -172,51 +239,84 @@ def train(texts: DataFrame, text_col: str = "text") -> dict:
     store.create_dir(base, recursive=True)
     texts = texts.select(text_col)
     counts = texts.mapInArrow(_count_words, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    words = _shards(counts, F.col("key"), lambda b: _write_words(b, folder), "words")
-    size = max(sum(s["size"] for s in words), 1)
-    counts = (texts.mapInArrow(lambda b: _count_pairs(b, words, size), "key bigint, n bigint")
-              .groupBy("key").agg(F.sum("n").alias("n")))
-    pairs = _shards(counts, F.floor(F.col("key") / size), lambda b: _write_pairs(b, folder, size), "pairs")
-    return {"words": words, "pairs": pairs, "size": sum(s["size"] for s in words),
-            "tokens": sum(s["total"] for s in words)}
-
-
-def _pair_logs(pairs: list[tuple], contexts: np.ndarray, ranks: np.ndarray, size: int,
-               below: np.ndarray) -> np.ndarray:
-    """log10 of P(word | context) for all tokens; ``below`` is the unigram probability."""
-    result = np.log10(below)
-    order = np.argsort(contexts, kind="stable")
-    sorted_contexts = contexts[order]
-    cuts = np.searchsorted(sorted_contexts, [first for first, _ in pairs]).tolist() + [len(order)]
-    for (_, shard), a, b in zip(pairs, cuts, cuts[1:]):
-        if a == b:
-            continue
-        chosen, context = order[a:b], sorted_contexts[a:b]
-        at = np.minimum(np.searchsorted(shard["contexts"], context), len(shard["contexts"]) - 1)
-        known = shard["contexts"][at] == context
-        weight = _restored(shard["weights"][at])
-        keys = (context - int(shard["contexts"][0])) * size + ranks[chosen]
-        place = elias_fano.find(shard, np.where(ranks[chosen] >= 0, keys, 0).astype(np.uint64))
-        place = np.where(ranks[chosen] >= 0, place, -1)
-        share = np.where(place >= 0, _restored(shard["shares"][np.maximum(place, 0)]), 0.0)
-        result[chosen] = np.where(known, np.log10(share + weight * below[chosen]), result[chosen])
+    words = _shards(counts, folder, "words")
+    edge, tokens = sum(s["size"] for s in words), sum(s["total"] for s in words)
+    tries = tokens // _TRIE_TOKENS + 1
+    triples = texts.mapInArrow(lambda b: _count_triples(b, words, edge, tries), "trie bigint, triples binary")
+    made = written(triples.repartitionById(tries, F.col("trie").cast("int"))
+                   .mapInArrow(lambda b: _write_trie(b, folder, words, edge), "file string, key bigint, n bigint"), "tries")
+    files = {r.key: r.file for r in made.where("file is not null").collect()}
+    kinds = made.where("file is null").groupBy("key").agg(F.sum("n").alias("n"))
+    return {"words": words, "successors": _shards(kinds, folder, "successors"), "tries": files, "n_tries": tries,
+            "size": edge, "tokens": tokens}
+
+
+def _search(ids: np.ndarray, begin: np.ndarray, end: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Where each wanted id stands in its own sorted range of ``ids``, or -1."""
+    result = np.full(len(wanted), -1, np.int64)
+    left = np.flatnonzero(begin < end)
+    begin, end, wanted = begin[left], end[left], wanted[left]
+    while len(left):
+        middle = (begin + end) >> 1
+        value = ids[middle]
+        hit = value == wanted
+        result[left[hit]] = middle[hit]
+        less = value < wanted
+        begin, end = np.where(less, middle + 1, begin), np.where(less, end, middle)
+        on = ~hit & (begin < end)
+        left, begin, end, wanted = left[on], begin[on], end[on], wanted[on]
     return result
 
 
+def _successors(trie: dict, level: str, nodes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    code = {key: trie[f"{level}_{key}"] for key in _CODE}
+    return elias_fano.at(code, nodes), elias_fano.at(code, nodes + 1)
+
+
+def _look_up(tries: dict[int, dict], n_tries: int, before: np.ndarray, ranks: np.ndarray, after: np.ndarray,
+             edge: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """For each pair ``(before, rank)``: its share, its back-off weight, and the share of what comes after it."""
+    shares, weights, next_shares = np.zeros(len(ranks)), np.ones(len(ranks)), np.zeros(len(ranks))
+    known = np.flatnonzero((before >= 0) & (ranks >= 0))
+    number = _trie_of(before[known] * (edge + 1) + ranks[known], n_tries)
+    order = np.argsort(number, kind="stable")
+    numbers, at = np.unique(number[order], return_index=True)
+    for one, part in zip(numbers.tolist(), np.split(order, at[1:])):
+        if one not in tries:
+            continue
+        trie, chosen = tries[one], known[part]
+        word = np.minimum(np.searchsorted(trie["words"], before[chosen]), len(trie["words"]) - 1)
+        there = trie["words"][word] == before[chosen]
+        chosen, word = chosen[there], word[there]
+        node = _search(trie["seconds"], *_successors(trie, "second_starts", word), ranks[chosen])
+        chosen, node = chosen[node >= 0], node[node >= 0]
+        shares[chosen] = _RESTORED[trie["shares"][node]]
+        weights[chosen] = _RESTORED[trie["weights"][node]]
+        third = _search(trie["thirds"], *_successors(trie, "third_starts", node), after[chosen])
+        next_shares[chosen[third >= 0]] = _RESTORED[trie["third_shares"][third[third >= 0]]]
+    return shares, weights, next_shares
+
+
 def _score(batches: Iterator[pa.RecordBatch], model: dict) -> Iterator[pa.RecordBatch]:
-    words, size = _Words(model["words"]), max(model["size"], 1)
-    keys = ["contexts", "weights", "shares", "low", "high", "zeros"]
-    pairs = [(s["first"], _load(s["file"], keys)) for s in model["pairs"]]
-    end, _ = words.ranks(np.array([END]).view(np.int64))
+    words, successors, edge = _Counts(model["words"]), _Counts(model["successors"]), model["size"]
+    tries = {number: _load(file, _TRIE) for number, file in model["tries"].items()}
     for whole in batches:
         for batch in _parts(whole):
-            tokens, first = _tokens(batch.column(1))
-            ranks, counts = _ranked(words, tokens)
-            below = (counts + 1) / (model["tokens"] + model["size"] + 1)
-            contexts = np.concatenate([end, ranks[:-1]])
-            logs = _pair_logs(pairs, contexts, ranks, size, below)
-            sums = [np.add.reduceat(x, first[:-1]) for x in ((counts > 0).astype(np.int64), np.log10(below), logs)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(first)), *map(pa.array, sums)],
+            tokens, first = _padded(batch.column(1))
+            unique, back = np.unique(tokens.view(np.int64), return_inverse=True)
+            rank, count = words.find(unique)
+            weight = np.ones(len(unique))
+            known = rank >= 0
+            weight[known] = DISCOUNT * successors.find(rank[known])[1] / count[known]
+            below = ((count + 1) / (model["tokens"] + edge + 1))[back]
+            ranks = rank[back]
+            before, after = _neighbours(ranks, first, edge)
+            shares, weights, next_shares = _look_up(tries, model["n_tries"], before, ranks, after, edge)
+            pair = shares + np.roll(weight[back], 1) * below
+            full = np.roll(next_shares, 1) + np.roll(weights, 1) * pair
+            sums = [np.add.reduceat(np.delete(x, first[:-1]), first[:-1] - np.arange(batch.num_rows))
+                    for x in ((count > 0).astype(np.int64)[back], np.log10(below), np.log10(full))]
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(np.diff(first) - 1), *map(pa.array, sums)],
                                              names=["id", "n_tokens", "n_known", "base_score", "score"])
 
 

@@ -6,9 +6,11 @@ All texts are made up for the tests.
 from __future__ import annotations
 
 import hashlib
+import math
 import os
 import random
 import zlib
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -139,12 +141,52 @@ def test_packing_covers_every_token_once(docs):
         assert size == 2048 or size & (size - 1) == 0
 
 
-def test_elias_fano_finds_what_it_stores():
-    values = np.unique(np.random.default_rng(1).integers(0, 1 << 34, 5000, dtype=np.uint64))
-    code = elias_fano.encode(values)
-    assert (elias_fano.find(code, values) == np.arange(len(values))).all()
-    others = np.setdiff1d(np.arange(0, 1 << 34, 1 << 21, dtype=np.uint64), values)
-    assert (elias_fano.find(code, others) == -1).all()
+@pytest.mark.parametrize("top", [0, 5000, 1 << 20, 1 << 34])
+def test_elias_fano_finds_what_it_stores(top):
+    values = np.sort(np.random.default_rng(1).integers(0, top + 1, 5000))
+    places = np.random.default_rng(2).permutation(5000)
+    assert (elias_fano.at(elias_fano.encode(values), places) == values[places]).all()
+
+
+def dictionary_model(texts: list[str | None]) -> tuple:
+    """A function for log10 probabilities, and the counts of words, pairs and triples behind it."""
+    words, pairs, triples, followed = Counter(), Counter(), Counter(), Counter()
+    for text in texts:
+        line = ["<", "$", *(text or "").lower().split(), "$"]
+        words.update(line[2:])
+        pairs.update(zip(line[1:], line[2:]))
+        triples.update(zip(line, line[1:], line[2:]))
+        followed.update(zip(line, line[1:-1]))
+    after_one, after_two = Counter(a for a, _ in pairs), Counter(t[:2] for t in triples)
+
+    def log10(text: str | None) -> float:
+        line, total = ["<", "$", *(text or "").lower().split(), "$"], 0.0
+        for a, b, c in zip(line, line[1:], line[2:]):
+            p = (words[c] + 1) / (words.total() + len(words) + 1)
+            if words[b]:
+                p = max(pairs[b, c] - 0.75, 0) / words[b] + 0.75 * after_one[b] / words[b] * p
+            if followed[a, b]:
+                p = max(triples[a, b, c] - 0.75, 0) / followed[a, b] + 0.75 * after_two[a, b] / followed[a, b] * p
+            total += math.log10(p)
+        return total
+
+    return log10
+
+
+@pytest.mark.parametrize("trie_tokens", [300, 1 << 20])
+def test_language_model_equals_a_dictionary_model(spark, monkeypatch, trie_tokens):
+    monkeypatch.setattr(language_model, "_TRIE_TOKENS", trie_tokens)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices(WORDS[:30], range(30, 0, -1), k=rng.randint(0, 60))) for _ in range(80)]
+    texts += [None, "", " \n", "one", "One two", texts[0], texts[0], "same " * 3000, "never seen " + texts[1]]
+    rows = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string").repartition(3)
+    log10 = dictionary_model([t for i, t in enumerate(texts) if i % 4])
+    scored = language_model.score(rows, language_model.train(rows.where("doc_id % 4 != 0"))).collect()
+    assert len(scored) == len(texts)
+    for row in scored:  # each stored byte is at most a thirty-second off
+        assert abs(row.score - log10(texts[row.doc_id])) <= row.n_tokens * 2 / 32 + 1e-6
+    errors = [(row.score - log10(texts[row.doc_id])) / row.n_tokens for row in scored]
+    assert abs(sum(errors) / len(errors)) < 0.01
 
 
 def test_language_model_beats_unigrams_on_held_out_text(spark):
