@@ -18,6 +18,7 @@ from paperlake.sources.tables import read_table, table_path
 from paperlake.streaming import events as sev
 from paperlake.streaming import features as sft
 from paperlake.streaming import ingest as sin
+from paperlake.streaming.versions import read_published
 
 
 PARTS = "*.parquet"
@@ -62,7 +63,7 @@ def stream_doc_freq(spark: SparkSession, data_dir: str) -> DataFrame:
     dest = scratch_path(spark, "stream-doc-freq")
     sft.stream_doc_freq(spark, _landed(data_dir, "text_files"), PARTS, setting(spark, TEXT_ROOT),
                         dest + "/table", dest + "/_checkpoint")
-    return sft.idf_from_frequencies(spark.read.parquet(dest + "/table"))
+    return sft.idf_from_frequencies(read_published(spark, dest + "/table"))
 
 
 def stream_text_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from paperlake.operators import features as feat
 from paperlake.sources.documents import read_documents
 from paperlake.streaming.runner import file_stream, run_until_caught_up, table_schema
+from paperlake.streaming.versions import Publisher
 
 DOCUMENT_COUNT_IDX = -1
 
@@ -48,8 +49,8 @@ def stream_doc_freq(spark: SparkSession, source: str, pattern: str, root: str, d
     """Keep the corpus frequency table current while text files arrive.
 
     The running counts live in the checkpointed state store; after each
-    micro-batch the whole table (bounded by the width) is republished to
-    ``dest`` with overwrite.
+    micro-batch the whole table (bounded by the width) is published as a new
+    version of ``dest``, for :func:`paperlake.streaming.versions.read_published`.
     """
     stream = file_stream(spark, source, pattern, table_schema(spark, source, pattern),
                          max_files_per_trigger)
@@ -57,8 +58,10 @@ def stream_doc_freq(spark: SparkSession, source: str, pattern: str, root: str, d
     counts = frequency_rows(docs, "content", num_features).groupBy("idx").agg(
         F.count(F.lit(1)).alias("doc_freq"))
 
+    publisher = Publisher(dest)
+
     def publish(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(dest)
+        publisher.publish(batch)
 
     run_until_caught_up(counts, checkpoint, publish, output_mode="complete")
 

@@ -16,6 +16,7 @@ from paperlake.plans.config import TEXT_ROOT, setting
 from paperlake.streaming import events as sev
 from paperlake.streaming import features as sft
 from paperlake.streaming import ingest as sin
+from paperlake.streaming.versions import Publisher, read_published
 from tests.helpers import assert_same_rows, spark_rows
 
 
@@ -51,6 +52,22 @@ def test_stream_untar_restart(spark, sf001, workdir):
     assert_same_rows(spark_rows(rows), spark_rows(batch))
 
 
+def test_readers_find_the_newest_complete_version(spark, workdir):
+    dest = workdir + "/table"
+    with pytest.raises(FileNotFoundError):
+        read_published(spark, dest)
+    publisher = Publisher(dest, keep=2)
+    publisher.publish(spark.range(3))
+    begun = read_published(spark, dest)
+    second = publisher.publish(spark.range(5))
+    assert begun.count() == 3 and read_published(spark, dest).count() == 5
+    os.remove(f"{dest}/version={second}/_SUCCESS")  # as if its writer had been lost
+    assert read_published(spark, dest).count() == 3
+    assert Publisher(dest).publish(spark.range(7)) > second and read_published(spark, dest).count() == 7
+    publisher.publish(spark.range(9))
+    assert sorted(os.listdir(dest)) == ["version=2", "version=3", "version=4"]
+
+
 def test_stream_doc_freq_restart(spark, sf001, workdir):
     src = os.path.join(sf001, "text_files.parquet")
     parts = halves(pq.read_metadata(src).num_rows, 3)
@@ -59,7 +76,7 @@ def test_stream_doc_freq_restart(spark, sf001, workdir):
     for upto in (1, 3):
         land(src, landing, "text_files", parts, upto)
         sft.stream_doc_freq(spark, landing, "text_files-*.parquet", root, dest, ckpt, max_files_per_trigger=1)
-    streamed = sft.idf_from_frequencies(spark.read.parquet(dest))
+    streamed = sft.idf_from_frequencies(read_published(spark, dest))
     assert_same_rows(spark_rows(streamed), spark_rows(text_corpus.fit_idf_job(spark, sf001)))
 
 
